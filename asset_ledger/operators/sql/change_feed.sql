@@ -1,0 +1,13 @@
+-- with: audit_upsert_steps.sql
+SELECT s.*, 'insert' AS change_type, TIMESTAMPTZ '2027-01-01 13:00:46+00' AS commit_ts
+FROM shaped s
+WHERE s.create_time IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dashboard_state t WHERE t.dashboard_id = s.dashboard_id)
+UNION ALL
+SELECT t.*, 'update_preimage', TIMESTAMPTZ '2027-01-01 13:00:46+00'
+FROM dashboard_state t WHERE EXISTS (SELECT 1 FROM shaped s WHERE s.dashboard_id = t.dashboard_id)
+UNION ALL
+SELECT m.*, 'update_postimage', TIMESTAMPTZ '2027-01-01 13:00:46+00'
+FROM merged m
+WHERE EXISTS (SELECT 1 FROM shaped s WHERE s.dashboard_id = m.dashboard_id)
+  AND EXISTS (SELECT 1 FROM dashboard_state t WHERE t.dashboard_id = m.dashboard_id)

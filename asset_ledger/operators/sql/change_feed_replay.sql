@@ -1,0 +1,2 @@
+-- with: audit_upsert_steps.sql
+SELECT * FROM merged

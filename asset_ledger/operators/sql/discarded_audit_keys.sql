@@ -1,0 +1,9 @@
+-- with: audit_upsert_steps.sql
+SELECT dashboard_id, CAST(COUNT(*) AS BIGINT) AS n_events, MIN(event_time) AS first_event,
+  MAX(event_time) AS last_event,
+  arg_max(action_name, struct_pack(t := event_time,
+    r := CASE action_name WHEN 'createDashboard' THEN 0 WHEN 'updateDashboard' THEN 1 ELSE 2 END)) AS last_action
+FROM since
+WHERE dashboard_id NOT IN (SELECT dashboard_id FROM dashboard_state WHERE dashboard_id IS NOT NULL)
+GROUP BY dashboard_id
+HAVING COUNT(*) FILTER (WHERE action_name = 'createDashboard') = 0

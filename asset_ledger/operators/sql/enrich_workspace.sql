@@ -1,0 +1,4 @@
+-- with: audit_upsert_steps.sql
+SELECT dashboard_id, creator_user_name, create_time, update_time, last_action, workspace_id,
+       workspace_name, workspace_environment, is_deprecated
+FROM enriched

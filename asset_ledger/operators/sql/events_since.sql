@@ -1,0 +1,2 @@
+-- with: audit_upsert_steps.sql
+SELECT event_id, dashboard_id, user_email, workspace_id, action_name, event_time FROM since

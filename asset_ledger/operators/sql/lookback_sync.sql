@@ -1,0 +1,3 @@
+-- with: audit_upsert_steps.sql
+-- lookback: 72
+SELECT * FROM merged

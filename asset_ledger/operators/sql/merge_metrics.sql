@@ -1,0 +1,10 @@
+-- with: audit_upsert_steps.sql
+, counted AS (
+  SELECT
+    (SELECT COUNT(*) FROM dashboard_state t JOIN shaped s ON t.dashboard_id = s.dashboard_id) AS upd,
+    (SELECT COUNT(*) FROM shaped s WHERE s.create_time IS NOT NULL
+       AND NOT EXISTS (SELECT 1 FROM dashboard_state t WHERE t.dashboard_id = s.dashboard_id)) AS ins
+)
+SELECT CAST(upd + ins AS BIGINT) AS num_affected_rows, CAST(upd AS BIGINT) AS num_updated_rows,
+       CAST(0 AS BIGINT) AS num_deleted_rows, CAST(ins AS BIGINT) AS num_inserted_rows
+FROM counted

@@ -1,0 +1,9 @@
+-- with: audit_upsert_steps.sql
+SELECT t.dashboard_id,
+       CASE WHEN EXISTS (SELECT 1 FROM shaped s WHERE s.dashboard_id = t.dashboard_id)
+            THEN 'update' ELSE 'untouched' END AS action
+FROM dashboard_state t
+UNION ALL
+SELECT s.dashboard_id, CASE WHEN s.create_time IS NOT NULL THEN 'insert' ELSE 'discarded' END
+FROM shaped s
+WHERE NOT EXISTS (SELECT 1 FROM dashboard_state t WHERE t.dashboard_id = s.dashboard_id)

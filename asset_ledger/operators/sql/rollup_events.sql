@@ -1,0 +1,2 @@
+-- with: audit_upsert_steps.sql
+SELECT dashboard_id, creator_user_name, create_time, update_time, last_action, workspace_id FROM rollup

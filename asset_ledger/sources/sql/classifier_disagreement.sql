@@ -1,0 +1,28 @@
+WITH t AS (
+  SELECT workspace_id, workspace_name, lower(workspace_name) AS n FROM workspaces
+),
+c AS (
+  SELECT workspace_id, workspace_name,
+    CASE
+      WHEN regexp_matches(n, '(^|-)prod(-|$)') THEN 'Production'
+      WHEN regexp_matches(n, '(^|-)(cat|test)(-|$)') THEN 'Test'
+      WHEN regexp_matches(n, '(^|-)sit(-|$)') OR contains(n, 'devsit') THEN 'SIT'
+      WHEN regexp_matches(n, '(^|-)dev(-|$)') THEN 'Dev'
+      ELSE 'Unclassified'
+    END AS audit_tier,
+    COALESCE(regexp_matches(n, '(^|-)sit(-|$)') OR contains(n, 'devsit'), false) AS audit_deprecated,
+    CASE
+      WHEN contains(n, '-prod-') OR ends_with(n, '-prod') OR list_contains(string_split(n, '-'), 'prod')
+        THEN 'Production'
+      WHEN contains(n, '-cat-') OR contains(n, '-test-') OR ends_with(n, '-cat') OR ends_with(n, '-test')
+        THEN 'Test'
+      WHEN contains(n, '-sit-') OR ends_with(n, '-sit') OR contains(n, 'devsit') THEN 'SIT'
+      WHEN contains(n, '-dev-') OR ends_with(n, '-dev') OR starts_with(n, 'dev-') THEN 'Dev'
+      ELSE 'Unclassified'
+    END AS seed_tier
+  FROM t
+)
+SELECT workspace_id, workspace_name, audit_tier, audit_deprecated, seed_tier,
+       seed_tier = 'SIT' AS seed_deprecated
+FROM c
+WHERE audit_tier <> seed_tier OR audit_deprecated <> (seed_tier = 'SIT')

@@ -1,0 +1,10 @@
+SELECT workspace_id, workspace_name,
+  CASE
+    WHEN regexp_matches(lower(workspace_name), '(^|-)prod(-|$)') THEN 'Production'
+    WHEN regexp_matches(lower(workspace_name), '(^|-)(cat|test)(-|$)') THEN 'Test'
+    WHEN regexp_matches(lower(workspace_name), '(^|-)sit(-|$)')
+         OR contains(lower(workspace_name), 'devsit') THEN 'SIT'
+    WHEN regexp_matches(lower(workspace_name), '(^|-)dev(-|$)') THEN 'Dev'
+    ELSE 'Unclassified'
+  END AS workspace_environment
+FROM workspaces

@@ -1,0 +1,4 @@
+SELECT workspace_id, workspace_name,
+  COALESCE(regexp_matches(lower(workspace_name), '(^|-)sit(-|$)')
+           OR contains(lower(workspace_name), 'devsit'), false) AS is_deprecated
+FROM workspaces
