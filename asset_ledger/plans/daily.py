@@ -13,7 +13,7 @@ finds the mark at its own run time and changes nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from asset_ledger.operators.audit import (
 )
 from asset_ledger.operators.checks import validate_inventory_keys
 from asset_ledger.operators.merge import (
-    AUDIT_POLICY, merge_plan, metrics_from_observation, observed_apply,
+    AUDIT_POLICY, apply_plan, merge_plan, metrics_from_observation, observed_apply,
 )
 from asset_ledger.schema import DEFAULT_FLOOR, utc_date
 from asset_ledger.sources.audit import lifecycle_events
@@ -69,16 +69,15 @@ def sync_result_frame(current: DataFrame, events: DataFrame, workspaces: DataFra
                       lookback: timedelta = timedelta(0)) -> DataFrame:
     """The upserted table as a frame, without writing it."""
     shaped = audit_source(events, workspaces, run_ts, mark, lookback)
-    plan = audit_plan(current, shaped)
-    from asset_ledger.operators.merge import apply_plan
-    return apply_plan(plan, AUDIT_POLICY)
+    return apply_plan(audit_plan(current, shaped), AUDIT_POLICY)
 
 
 def daily_sync(spark: SparkSession, source_location: str, target_location: str,
                audit_log: DataFrame, workspaces: DataFrame, run_ts: datetime, *,
                rules: DataFrame | None = None, floor: datetime = DEFAULT_FLOOR,
                lookback: timedelta = timedelta(0), until: datetime | None = None,
-               events: DataFrame | None = None, report: bool = True) -> SyncResult:
+               events: DataFrame | None = None, report: bool = True,
+               mark: datetime | None = None) -> SyncResult:
     """Run one sync from the inventory at ``source_location`` into ``target_location``.
 
     In production both locations are the same table.  ``lookback`` re-reads a
@@ -90,13 +89,14 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
     are returned as well.
     """
     current = read_inventory(spark, source_location)
-    mark = high_water_mark(current, floor)
+    if mark is None:
+        mark = high_water_mark(current, floor)
     lifecycle = events if events is not None else lifecycle_events(audit_log)
     shaped = audit_source(lifecycle, workspaces, run_ts, mark, lookback, until)
     plan = audit_plan(current, shaped)
     table, obs = observed_apply(plan, AUDIT_POLICY)
     path = write_version(table, target_location)
-    written = read_inventory(spark, target_location)
+    written = read_inventory(spark, target_location) if report else table
     result = SyncResult(version_path=path, table=written, mark=mark,
                         metrics=metrics_from_observation(obs))
     if report:
@@ -122,16 +122,40 @@ def replay_daily_syncs(spark: SparkSession, location: str, audit_log: DataFrame,
     mark.  The lifecycle events are selected once and written next to the
     table, so each day reads a small pre-filtered table instead of the log.
     Each day's version is written before the next day starts.
-    """
-    from datetime import time, timezone
 
+    The mark moves only when a run inserts rows, and then to that run's time,
+    so after the first day it follows from each run's insert count instead of
+    a scan.  A day with no event since the previous run time re-applies the
+    previous batch (or an empty one) and cannot change the table, so its
+    upsert is skipped; the per-day event counts come from one small grouped
+    query.
+    """
     events = lifecycle_events(audit_log)
     if work_location:
         events_path = f"{work_location.rstrip('/')}/lifecycle-events"
         events.write.mode("errorifexists").parquet(events_path)
         events = spark.read.parquet(events_path)
-    for day in days:
-        run_ts = datetime.combine(day, time(*at), tzinfo=timezone.utc)
-        daily_sync(spark, location, location, audit_log, workspaces, run_ts, floor=floor,
-                   until=run_ts, events=events, report=False)
+    runs = [datetime.combine(day, time(*at), tzinfo=timezone.utc) for day in days]
+    busy = _days_with_events(events, runs)
+    mark = high_water_mark(read_inventory(spark, location), floor)
+    for i, run_ts in enumerate(runs):
+        if i > 0 and i not in busy:
+            continue
+        result = daily_sync(spark, location, location, audit_log, workspaces, run_ts,
+                            floor=floor, until=run_ts, events=events, report=False, mark=mark)
+        if result.metrics["num_inserted_rows"] > 0:
+            mark = run_ts
     return read_inventory(spark, location)
+
+
+def _days_with_events(events: DataFrame, runs: list[datetime]) -> set[int]:
+    """Indexes i of the runs with an event in (runs[i-1], runs[i]]."""
+    if not runs:
+        return set()
+    bounds = F.array(*[F.lit(r) for r in runs])
+    # Index of the first run at or after the event: the day whose batch first holds it.
+    first = F.array_position(F.transform(bounds, lambda b: b >= F.col("event_time")), True) - 1
+    per_day = events.where(F.col("event_time") <= F.lit(runs[-1])).select(
+        first.alias("i")).groupBy("i").count()
+    # At most one row per replayed day.
+    return {r["i"] for r in per_day.collect()}
