@@ -1,4 +1,4 @@
-"""Keyed upserts of the inventory, expressed as one full outer join.
+"""Keyed upserts of the inventory, expressed as joins.
 
 Parquet has no MERGE, so an upsert is a plan: every target row and every
 source row is matched on ``dashboard_id`` once, labelled
@@ -10,9 +10,7 @@ source row is matched on ``dashboard_id`` once, labelled
 * ``discarded`` -- a source row matching no target row that does not,
 
 and the new table, the change feed and the metrics are projections of that
-one plan.  The source side is already hash-partitioned on the key when it
-comes from a grouped rollup, so only the target is shuffled; the sort-merge
-join spills rather than failing when the inventory outgrows memory.
+one plan.
 
 Per-column update policies say how a matched row changes:
 
@@ -24,6 +22,20 @@ Per-column update policies say how a matched row changes:
 A target id stored twice is updated in both rows.  The source key must be
 unique and non-null; the check runs inside the same job (a window count that
 shares the join's shuffle) and fails it before anything is committed.
+
+Two physical strategies give the same plan rows:
+
+* ``shuffle`` -- one full outer join; both sides are hash-partitioned on the
+  key (the source usually already is), the inventory is shuffled once;
+* ``broadcast`` -- for a source of proven small size: the source is joined
+  to the inventory map-side (the inventory is read, never shuffled), and the
+  unmatched source rows are found by an anti join against the matched keys,
+  which are no more numerous than the source.
+
+``auto`` materialises the source once (a reliable checkpoint), counts it,
+and broadcasts it only when it has at most ``max_broadcast_rows`` rows; a
+larger source takes the shuffle join.  A daily batch is a tiny fraction of
+the inventory, so the daily upsert normally avoids shuffling the table.
 """
 
 from __future__ import annotations
@@ -38,6 +50,10 @@ from asset_ledger.schema import INVENTORY_COLUMNS
 KEY = "dashboard_id"
 UPDATE, UNTOUCHED, INSERT, DISCARDED = "update", "untouched", "insert", "discarded"
 
+# Largest source (rows) broadcast to the inventory by the ``auto`` strategy:
+# about 2 million 13-column rows stay well under a few hundred MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 # The audit upsert: keep the later update time, take the status of the
 # latest events, fill six columns only where the target has none.
 AUDIT_POLICY = {
@@ -67,28 +83,26 @@ def _s(c: str) -> str:
     return f"s__{c}"
 
 
-def merge_plan(target: DataFrame, source: DataFrame, *, insert_if: Column | None = None,
-               check_keys: bool = True) -> DataFrame:
-    """Match target and source rows on the key and label each with an action.
-
-    Returns the columns of both sides prefixed ``t__`` and ``s__`` plus
-    ``action``.  ``insert_if`` is a condition on the source columns (by their
-    plain names) for inserting an unmatched source row; by default every one
-    is inserted.  With ``check_keys`` a null or repeated source key fails the
-    job that consumes the plan.
-    """
-    cols = INVENTORY_COLUMNS
-    src = source.select(cols)
+def _prepared_source(source: DataFrame, insert_if: Column | None,
+                     check_keys: bool) -> DataFrame:
+    src = source.select(INVENTORY_COLUMNS)
     if check_keys:
         per_key = F.count(F.lit(1)).over(Window.partitionBy(KEY))
         src = src.withColumn("_bad_key", F.col(KEY).isNull() | (per_key > 1))
     else:
         src = src.withColumn("_bad_key", F.lit(False))
-    src = src.withColumn("_insert", insert_if if insert_if is not None else F.lit(True))
-    t = target.select([F.col(c).alias(_t(c)) for c in cols]).withColumn("_in_t", F.lit(True))
-    s = src.select([F.col(c).alias(_s(c)) for c in cols] + ["_bad_key", "_insert"]) \
+    return src.withColumn("_insert", insert_if if insert_if is not None else F.lit(True))
+
+
+def _sides(target: DataFrame, src: DataFrame) -> tuple[DataFrame, DataFrame]:
+    t = target.select([F.col(c).alias(_t(c)) for c in INVENTORY_COLUMNS]) \
+        .withColumn("_in_t", F.lit(True))
+    s = src.select([F.col(c).alias(_s(c)) for c in INVENTORY_COLUMNS] + ["_bad_key", "_insert"]) \
         .withColumn("_in_s", F.lit(True))
-    joined = t.join(s, F.col(_t(KEY)) == F.col(_s(KEY)), "full_outer")
+    return t, s
+
+
+def _labelled(joined: DataFrame) -> DataFrame:
     in_t = F.coalesce(F.col("_in_t"), F.lit(False))
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     action = (
@@ -103,11 +117,61 @@ def merge_plan(target: DataFrame, source: DataFrame, *, insert_if: Column | None
                                F.coalesce(F.col(_s(KEY)), F.lit("<null>")))),
     )
     return joined.select(
-        *[_t(c) for c in cols], *[_s(c) for c in cols],
+        *[_t(c) for c in INVENTORY_COLUMNS], *[_s(c) for c in INVENTORY_COLUMNS],
         F.coalesce(key_check, action).alias("action"),
     )
 
 
+def _shuffle_plan(target: DataFrame, src: DataFrame) -> DataFrame:
+    t, s = _sides(target, src)
+    return _labelled(t.join(s, F.col(_t(KEY)) == F.col(_s(KEY)), "full_outer"))
+
+
+def _broadcast_plan(target: DataFrame, src: DataFrame) -> DataFrame:
+    t, s = _sides(target, src)
+    on_target = t.join(F.broadcast(s), F.col(_t(KEY)) == F.col(_s(KEY)), "left")
+    keys = src.select(F.col(KEY).alias("_k"))
+    matched = target.select(F.col(KEY).alias("_k")).join(F.broadcast(keys), "_k", "left_semi") \
+        .distinct()
+    unmatched = s.join(F.broadcast(matched), F.col(_s(KEY)) == F.col("_k"), "left_anti")
+    for c in INVENTORY_COLUMNS:
+        unmatched = unmatched.withColumn(_t(c), F.lit(None).cast(target.schema[c].dataType))
+    unmatched = unmatched.withColumn("_in_t", F.lit(None).cast("boolean"))
+    return _labelled(on_target.unionByName(unmatched))
+
+
+def _check_small_source(src: DataFrame) -> None:
+    bad = src.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).where(
+        F.col(KEY).isNull() | (F.col("n") > 1)).limit(1).collect()
+    if bad:
+        raise ValueError(f"null or repeated source key: {bad[0][KEY]!r}")
+
+
+def merge_plan(target: DataFrame, source: DataFrame, *, insert_if: Column | None = None,
+               check_keys: bool = True, strategy: str = "shuffle",
+               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Match target and source rows on the key and label each with an action.
+
+    Returns the columns of both sides prefixed ``t__`` and ``s__`` plus
+    ``action``.  ``insert_if`` is a condition on the source columns (by their
+    plain names) for inserting an unmatched source row; by default every one
+    is inserted.  With ``check_keys`` a null or repeated source key fails the
+    job that consumes the plan (or, when the source is materialised for a
+    broadcast, fails at once).  ``strategy`` is ``shuffle``, ``broadcast``
+    (the caller vouches for the source's size) or ``auto``.
+    """
+    if strategy == "auto":
+        source = source.select(INVENTORY_COLUMNS).checkpoint()
+        strategy = "broadcast" if source.count() <= max_broadcast_rows else "shuffle"
+    if strategy == "broadcast":
+        if check_keys:
+            _check_small_source(source.select(INVENTORY_COLUMNS))
+        return _broadcast_plan(target, _prepared_source(source, insert_if, False))
+    if strategy != "shuffle":
+        raise ValueError(f"unknown merge strategy {strategy!r}")
+    return _shuffle_plan(target, _prepared_source(source, insert_if, check_keys))
+
+
 def plan_actions(plan: DataFrame) -> DataFrame:
     """``dashboard_id`` and ``action`` of every planned row."""
     return plan.select(F.coalesce(F.col(_t(KEY)), F.col(_s(KEY))).alias(KEY), "action")

@@ -55,13 +55,13 @@ def audit_source(events: DataFrame, workspaces: DataFrame, run_ts: datetime,
     return shape_audit_rows(enriched, run_ts)
 
 
-def audit_plan(current: DataFrame, shaped: DataFrame) -> DataFrame:
+def audit_plan(current: DataFrame, shaped: DataFrame, strategy: str = "shuffle") -> DataFrame:
     """The audit upsert's plan: insert ids seen created, update matched rows.
 
     The rollup is one row per id by construction, so the key check is off.
     """
     return merge_plan(current, shaped, insert_if=F.col("create_time").isNotNull(),
-                      check_keys=False)
+                      check_keys=False, strategy=strategy)
 
 
 def sync_result_frame(current: DataFrame, events: DataFrame, workspaces: DataFrame,
@@ -77,7 +77,7 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
                rules: DataFrame | None = None, floor: datetime = DEFAULT_FLOOR,
                lookback: timedelta = timedelta(0), until: datetime | None = None,
                events: DataFrame | None = None, report: bool = True,
-               mark: datetime | None = None) -> SyncResult:
+               mark: datetime | None = None, strategy: str = "auto") -> SyncResult:
     """Run one sync from the inventory at ``source_location`` into ``target_location``.
 
     In production both locations are the same table.  ``lookback`` re-reads a
@@ -93,7 +93,7 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
         mark = high_water_mark(current, floor)
     lifecycle = events if events is not None else lifecycle_events(audit_log)
     shaped = audit_source(lifecycle, workspaces, run_ts, mark, lookback, until)
-    plan = audit_plan(current, shaped)
+    plan = audit_plan(current, shaped, strategy)
     table, obs = observed_apply(plan, AUDIT_POLICY)
     path = write_version(table, target_location)
     written = read_inventory(spark, target_location) if report else table
@@ -142,7 +142,8 @@ def replay_daily_syncs(spark: SparkSession, location: str, audit_log: DataFrame,
         if i > 0 and i not in busy:
             continue
         result = daily_sync(spark, location, location, audit_log, workspaces, run_ts,
-                            floor=floor, until=run_ts, events=events, report=False, mark=mark)
+                            floor=floor, until=run_ts, events=events, report=False, mark=mark,
+                            strategy="shuffle")
         if result.metrics["num_inserted_rows"] > 0:
             mark = run_ts
     return read_inventory(spark, location)

@@ -81,7 +81,7 @@ def upsert_snapshot(spark: SparkSession, location: str, staged: DataFrame,
     current = read_inventory(spark, source_location or location)
     if staged.isEmpty():
         return current, False
-    plan = merge_plan(current, staged)
+    plan = merge_plan(current, staged, strategy="auto")
     write_version(apply_plan(plan, SNAPSHOT_POLICY), location)
     return read_inventory(spark, location), True
 
