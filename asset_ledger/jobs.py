@@ -452,3 +452,11 @@ def read_input_files(spark: SparkSession, json_path: str, csv_path: str) -> Data
         read_input(spark, csv_path).select(F.lit("csv").alias("fmt"), "*"),
         allowMissingColumns=True)
 
+
+
+def crawl_retry_waits(spark: SparkSession, root: str) -> DataFrame:
+    return listing.crawl_retry_waits(_tables(spark, root).listing_pages)
+
+
+def inventory_growth(spark: SparkSession, root: str) -> DataFrame:
+    return reports.inventory_growth(_state(_tables(spark, root)))

@@ -28,7 +28,7 @@ ORACLE_FILES = {
         "alert_history_summary", "validate_inventory_keys", "inventory_by_tier",
         "mixed_workspace_rows", "audit_quarantine", "missed_creates", "discarded_audit_keys",
         "workspace_activity_daily", "new_dashboards_by_day", "top_creators",
-        "stale_dashboards", "trashed_after_create",
+        "stale_dashboards", "trashed_after_create", "inventory_growth",
     ]
 } | {
     name: _SOURCES / f"{name}.sql"
@@ -39,6 +39,7 @@ ORACLE_FILES = {
         "resolve_workspace", "follow_listing_pages", "crawl_report", "flatten_listing",
         "parse_timestamps", "listing_quarantine", "stage_snapshot", "bootstrap_inventory",
         "inventory_count", "merge_snapshot", "seed_single_workspace", "seed_reconcile",
+        "crawl_retry_waits",
     ]
 }
 

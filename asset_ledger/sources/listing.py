@@ -286,3 +286,27 @@ def resolve_workspace(hosts: DataFrame, workspaces: DataFrame) -> DataFrame:
     return resolved.select(
         "host", F.col("w.workspace_id").alias("workspace_id"), name.alias("workspace_name"),
         tier.alias("workspace_environment"), flag_deprecated_seed(tier).alias("is_deprecated"))
+
+
+def crawl_retry_waits(listing_pages: DataFrame) -> DataFrame:
+    """Per crawl run and host: requests made, rate-limited answers, seconds waited, duration.
+
+    A rate-limited answer is followed by a wait of its ``Retry-After`` header
+    in seconds, or else 1, 2, 4, 8 s by attempt, when another attempt of the
+    same page follows it.  ``elapsed_seconds`` spans the first to the last
+    request.  Helps size crawl schedules and spot throttled workspaces.
+    """
+    page = Window.partitionBy(*PAGE_KEY)
+    limited = F.col("status_code") == RATE_LIMITED
+    retried = F.col("attempt") < F.max("attempt").over(page)
+    wait = F.coalesce(F.col("retry_after").try_cast("double"),
+                      F.pow(F.lit(2.0), F.col("attempt") - 1))
+    rows = listing_pages.select(*PAGE_KEY, "attempt", "status_code", "retry_after", "fetched_at") \
+        .withColumn("_wait", F.when(limited & retried, wait).otherwise(F.lit(0.0)))
+    return rows.groupBy(*WORKSPACE_KEY).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(limited).alias("rate_limited"),
+        F.sum("_wait").cast("double").alias("wait_seconds"),
+        ((F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / 1e6)
+        .cast("double").alias("elapsed_seconds"),
+    )
