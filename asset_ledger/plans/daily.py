@@ -104,9 +104,37 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
         if rules is not None:
             result.counts = count_new_by_tier(written, rules, utc_date(run_ts))
             result.summary = run_summary(result.counts).first()["summary"]
+        write_run_report(spark, target_location, path, result, run_ts)
     return result
 
 
+RUN_REPORT_SCHEMA = (
+    "run_ts timestamp, mark timestamp, version string, num_affected_rows bigint, "
+    "num_updated_rows bigint, num_deleted_rows bigint, num_inserted_rows bigint, "
+    "summary string, bad_keys bigint"
+)
+
+
+def write_run_report(spark: SparkSession, location: str, version: str, result: SyncResult,
+                     run_ts: datetime) -> None:
+    """Append one row about the run to ``<location>/_reports``.
+
+    The row holds the mark, the merge counts, the summary string and the
+    number of ids that break the key in the written table.
+    """
+    bad = result.key_report.count() if result.key_report is not None else None
+    m = result.metrics
+    row = (run_ts, result.mark, version, m.get("num_affected_rows"), m.get("num_updated_rows"),
+           m.get("num_deleted_rows"), m.get("num_inserted_rows"), result.summary, bad)
+    spark.createDataFrame([row], RUN_REPORT_SCHEMA).write.mode("append").parquet(
+        f"{location.rstrip('/')}/_reports")
+
+
+def read_run_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Every run report appended next to the table at ``location``."""
+    return spark.read.schema(RUN_REPORT_SCHEMA).parquet(f"{location.rstrip('/')}/_reports")
+
+
 def replay_days(first: date, last: date) -> list[date]:
     """Every calendar day from ``first`` to ``last``, inclusive."""
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]

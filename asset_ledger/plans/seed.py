@@ -18,7 +18,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asset_ledger.operators.merge import SNAPSHOT_POLICY, apply_plan, merge_plan
+from asset_ledger.operators.merge import (
+    MAX_BROADCAST_ROWS, SNAPSHOT_POLICY, apply_plan, merge_plan,
+)
 from asset_ledger.session import checkpoint_root
 from asset_ledger.sources.inventory import create_inventory, read_inventory, write_version
 from asset_ledger.sources.listing import (
@@ -75,13 +77,18 @@ def upsert_snapshot(spark: SparkSession, location: str, staged: DataFrame,
                     source_location: str | None = None) -> tuple[DataFrame, bool]:
     """Apply staged seed rows to the inventory; skip the write when there are none.
 
-    Returns the current table and whether a version was written.  A null or
-    repeated staged key fails the write before it commits.
+    ``staged`` should be materialised (checkpointed) by the caller: it is
+    counted once, and that count both skips an empty seed and bounds the
+    broadcast of the staged rows to the inventory.  Returns the current table
+    and whether a version was written.  A null or repeated staged key fails
+    before anything is written.
     """
     current = read_inventory(spark, source_location or location)
-    if staged.isEmpty():
+    n = staged.count()
+    if n == 0:
         return current, False
-    plan = merge_plan(current, staged, strategy="auto")
+    strategy = "broadcast" if n <= MAX_BROADCAST_ROWS else "shuffle"
+    plan = merge_plan(current, staged, strategy=strategy)
     write_version(apply_plan(plan, SNAPSHOT_POLICY), location)
     return read_inventory(spark, location), True
 
@@ -95,6 +102,7 @@ def bootstrap(spark: SparkSession, location: str, workspaces: DataFrame,
     staged = stage_snapshot(flatten_listing(records), workspaces, run_ts).checkpoint()
     table, written = upsert_snapshot(spark, location, staged)
     count = table.count()
+    report.write.mode("append").parquet(f"{location.rstrip('/')}/_crawl_reports")
     return SeedResult(table=table, report=report, row_count=count, written=written)
 
 

@@ -55,6 +55,9 @@ def test_daily_sync_rerun_after_completion_or_failure_changes_nothing(spark, scr
     assert first.metrics["num_affected_rows"] == \
         first.metrics["num_updated_rows"] + first.metrics["num_inserted_rows"]
     assert isinstance(first.summary, str)
+    reports = daily.read_run_reports(spark, location).collect()
+    assert len(reports) == 1 and reports[0]["summary"] == first.summary
+    assert reports[0]["num_inserted_rows"] == first.metrics["num_inserted_rows"]
     once = spark_rows(first.table)
     boom = first.table.withColumn("dashboard_id", F.raise_error(F.lit("stopped mid-write")))
     with pytest.raises(Exception):
