@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from asset_ledger.functions.hosts import workspace_id_long
 from asset_ledger.schema import LIFECYCLE_ACTIONS
 
 AUDIT_EVENT_COLUMNS = [
@@ -23,13 +22,14 @@ def audit_events(audit_log: DataFrame) -> DataFrame:
 
     One row per log row, repeats included.  ``dashboard_id`` is the value of
     the request key ``dashboard_id`` only (null when missing); ``workspace_id``
-    is read as a 64-bit integer, so ``0`` (account level) gives 0.
+    is read as a 64-bit integer, so ``0`` (account level) gives 0, and text
+    that is not a number (empty included) fails the job under ANSI casts.
     """
     return audit_log.select(
         F.col("event_id"),
         F.col("request_params").getItem("dashboard_id").alias("dashboard_id"),
         F.col("user_identity").getField("email").alias("user_email"),
-        workspace_id_long("workspace_id").alias("workspace_id"),
+        F.col("workspace_id").cast("long").alias("workspace_id"),
         F.col("action_name"),
         F.col("event_time"),
     )

@@ -83,3 +83,23 @@ def test_replay_inserts_each_id_once_and_keeps_seed_rows(spark, sf0001):
     audit_rows = out.where(F.col("source") == "AUDIT_LOG")
     assert audit_rows.where(F.col("create_time").isNull()).count() == 0
     assert audit_rows.where(F.to_date("seed_timestamp") != F.col("first_seen_date")).count() == 0
+
+
+def test_replay_shortcuts_match_a_naive_daily_loop(spark, scratch, odd):
+    """The tracked mark and skipped quiet days give the same table as running every day."""
+    from datetime import date, datetime, time, timezone
+
+    from asset_ledger.plans import seed
+
+    t = Tables(spark, odd)
+    days = daily.replay_days(date(2026, 6, 2), date(2026, 6, 21))
+    fast, slow = f"{scratch}/fast", f"{scratch}/slow"
+    for location in (fast, slow):
+        seed.bootstrap(spark, location, t.workspaces, t.listing_pages, jobs.FIRST_CRAWL_RUN,
+                       jobs.FIRST_CRAWL_TS)
+    got = daily.replay_daily_syncs(spark, fast, t.audit_log, t.workspaces, days, (13, 0, 46))
+    for day in days:
+        run_ts = datetime.combine(day, time(13, 0, 46), tzinfo=timezone.utc)
+        daily.daily_sync(spark, slow, slow, t.audit_log, t.workspaces, run_ts, until=run_ts,
+                         report=False)
+    assert spark_rows(got) == spark_rows(inv.read_inventory(spark, slow))
