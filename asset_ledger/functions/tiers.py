@@ -65,6 +65,33 @@ def _seed_match(name: Column, substrings, suffixes, prefixes, parts) -> Column:
     return _any(conds)
 
 
+def _sql_quote(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _audit_sql(n: str, tokens: list[str], substrings: list[str]) -> str:
+    conds = [f"{n} RLIKE {_sql_quote(f'(^|-){t}(-|$)')}" for t in tokens]
+    conds += [f"contains({n}, {_sql_quote(x)})" for x in substrings]
+    return "(" + " OR ".join(conds) + ")" if conds else "false"
+
+
+def _seed_sql(n: str, substrings, suffixes, prefixes, parts) -> str:
+    conds = [f"contains({n}, {_sql_quote(x)})" for x in substrings]
+    conds += [f"endswith({n}, {_sql_quote(x)})" for x in suffixes]
+    conds += [f"startswith({n}, {_sql_quote(x)})" for x in prefixes]
+    conds += [f"array_contains(split({n}, '-'), {_sql_quote(x)})" for x in parts]
+    return "(" + " OR ".join(conds) + ")" if conds else "false"
+
+
+def _case_sql(rules: list[tuple[str, str]]) -> str:
+    whens = " ".join(f"WHEN coalesce({cond}, false) THEN {_sql_quote(tier)}" for tier, cond in rules)
+    return f"CASE {whens} ELSE {_sql_quote(TIER_UNCLASSIFIED)} END"
+
+
+def _lowered(name: str) -> str:
+    return f"lower(`{name}`)"
+
+
 def _chain(rules: list[tuple[str, Column]]) -> Column:
     expr = None
     for tier, cond in rules:
@@ -74,7 +101,11 @@ def _chain(rules: list[tuple[str, Column]]) -> Column:
 
 def classify_tier(name: Column | str) -> Column:
     """Tier by the audit rules; null names are Unclassified."""
-    n = F.lower(F.col(name) if isinstance(name, str) else name)
+    if isinstance(name, str):
+        n = _lowered(name)
+        return F.expr(_case_sql([(tier, _audit_sql(n, tok, sub))
+                                 for tier, tok, sub in AUDIT_TIER_RULES]))
+    n = F.lower(name)
     rules = [(tier, F.coalesce(_audit_match(n, tok, sub), F.lit(False)))
              for tier, tok, sub in AUDIT_TIER_RULES]
     return _chain(rules)
@@ -82,14 +113,19 @@ def classify_tier(name: Column | str) -> Column:
 
 def flag_deprecated(name: Column | str) -> Column:
     """Deprecation flag by the audit SIT rule; never null."""
-    n = F.lower(F.col(name) if isinstance(name, str) else name)
     tokens, substrings = AUDIT_DEPRECATED_RULE
+    if isinstance(name, str):
+        return F.expr(f"coalesce({_audit_sql(_lowered(name), tokens, substrings)}, false)")
+    n = F.lower(name)
     return F.coalesce(_audit_match(n, tokens, substrings), F.lit(False))
 
 
 def classify_tier_seed(name: Column | str) -> Column:
     """Tier by the seed rules; null names are Unclassified."""
-    n = F.lower(F.col(name) if isinstance(name, str) else name)
+    if isinstance(name, str):
+        n = _lowered(name)
+        return F.expr(_case_sql([(tier, _seed_sql(n, *rest)) for tier, *rest in SEED_TIER_RULES]))
+    n = F.lower(name)
     rules = [(tier, F.coalesce(_seed_match(n, *rest), F.lit(False)))
              for tier, *rest in SEED_TIER_RULES]
     return _chain(rules)

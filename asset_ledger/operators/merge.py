@@ -88,38 +88,40 @@ def _prepared_source(source: DataFrame, insert_if: Column | None,
     src = source.select(INVENTORY_COLUMNS)
     if check_keys:
         per_key = F.count(F.lit(1)).over(Window.partitionBy(KEY))
-        src = src.withColumn("_bad_key", F.col(KEY).isNull() | (per_key > 1))
+        bad = F.col(KEY).isNull() | (per_key > 1)
     else:
-        src = src.withColumn("_bad_key", F.lit(False))
-    return src.withColumn("_insert", insert_if if insert_if is not None else F.lit(True))
+        bad = F.lit(False)
+    return src.select("*", bad.alias("_bad_key"),
+                      (insert_if if insert_if is not None else F.lit(True)).alias("_insert"))
+
+
+# The plan's projections are written as SQL expressions: one call builds a
+# whole projection, which keeps planning cheap for jobs that upsert often.
+
+def _side_exprs(prefix: str) -> list[str]:
+    return [f"`{c}` AS `{prefix}{c}`" for c in INVENTORY_COLUMNS]
 
 
 def _sides(target: DataFrame, src: DataFrame) -> tuple[DataFrame, DataFrame]:
-    t = target.select([F.col(c).alias(_t(c)) for c in INVENTORY_COLUMNS]) \
-        .withColumn("_in_t", F.lit(True))
-    s = src.select([F.col(c).alias(_s(c)) for c in INVENTORY_COLUMNS] + ["_bad_key", "_insert"]) \
-        .withColumn("_in_s", F.lit(True))
+    t = target.selectExpr(*_side_exprs("t__"), "true AS _in_t")
+    s = src.selectExpr(*_side_exprs("s__"), "_bad_key", "_insert", "true AS _in_s")
     return t, s
 
 
+_ACTION_SQL = f"""
+CASE
+  WHEN coalesce(_bad_key, false) THEN raise_error(concat('null or repeated source key: ',
+                                                         coalesce(s__{KEY}, '<null>')))
+  WHEN coalesce(_in_t, false) AND coalesce(_in_s, false) THEN '{UPDATE}'
+  WHEN coalesce(_in_t, false) THEN '{UNTOUCHED}'
+  WHEN coalesce(_insert, false) THEN '{INSERT}'
+  ELSE '{DISCARDED}'
+END AS action"""
+
+
 def _labelled(joined: DataFrame) -> DataFrame:
-    in_t = F.coalesce(F.col("_in_t"), F.lit(False))
-    in_s = F.coalesce(F.col("_in_s"), F.lit(False))
-    action = (
-        F.when(in_t & in_s, F.lit(UPDATE))
-        .when(in_t, F.lit(UNTOUCHED))
-        .when(F.coalesce(F.col("_insert"), F.lit(False)), F.lit(INSERT))
-        .otherwise(F.lit(DISCARDED))
-    )
-    key_check = F.when(
-        F.coalesce(F.col("_bad_key"), F.lit(False)),
-        F.raise_error(F.concat(F.lit("null or repeated source key: "),
-                               F.coalesce(F.col(_s(KEY)), F.lit("<null>")))),
-    )
-    return joined.select(
-        *[_t(c) for c in INVENTORY_COLUMNS], *[_s(c) for c in INVENTORY_COLUMNS],
-        F.coalesce(key_check, action).alias("action"),
-    )
+    return joined.selectExpr(*[_t(c) for c in INVENTORY_COLUMNS],
+                             *[_s(c) for c in INVENTORY_COLUMNS], _ACTION_SQL)
 
 
 def _shuffle_plan(target: DataFrame, src: DataFrame) -> DataFrame:
@@ -130,13 +132,15 @@ def _shuffle_plan(target: DataFrame, src: DataFrame) -> DataFrame:
 def _broadcast_plan(target: DataFrame, src: DataFrame) -> DataFrame:
     t, s = _sides(target, src)
     on_target = t.join(F.broadcast(s), F.col(_t(KEY)) == F.col(_s(KEY)), "left")
-    keys = src.select(F.col(KEY).alias("_k"))
-    matched = target.select(F.col(KEY).alias("_k")).join(F.broadcast(keys), "_k", "left_semi") \
+    keys = src.selectExpr(f"{KEY} AS _k")
+    matched = target.selectExpr(f"{KEY} AS _k").join(F.broadcast(keys), "_k", "left_semi") \
         .distinct()
     unmatched = s.join(F.broadcast(matched), F.col(_s(KEY)) == F.col("_k"), "left_anti")
-    for c in INVENTORY_COLUMNS:
-        unmatched = unmatched.withColumn(_t(c), F.lit(None).cast(target.schema[c].dataType))
-    unmatched = unmatched.withColumn("_in_t", F.lit(None).cast("boolean"))
+    nulls = [f"CAST(NULL AS {target.schema[c].dataType.simpleString()}) AS {_t(c)}"
+             for c in INVENTORY_COLUMNS]
+    unmatched = unmatched.selectExpr(*nulls, "CAST(NULL AS boolean) AS _in_t",
+                                     *[_s(c) for c in INVENTORY_COLUMNS],
+                                     "_bad_key", "_insert", "_in_s")
     return _labelled(on_target.unionByName(unmatched))
 
 
@@ -177,34 +181,32 @@ def plan_actions(plan: DataFrame) -> DataFrame:
     return plan.select(F.coalesce(F.col(_t(KEY)), F.col(_s(KEY))).alias(KEY), "action")
 
 
-def _merged_column(c: str, policy: dict[str, str]) -> Column:
+def _merged_sql(c: str, policy: dict[str, str]) -> str:
     rule = policy.get(c, "keep")
-    t, s = F.col(_t(c)), F.col(_s(c))
+    t, s = _t(c), _s(c)
     if rule == "keep":
         return t
     if rule == "overwrite":
         return s
     if rule == "fill":
-        return F.coalesce(t, s)
+        return f"coalesce({t}, {s})"
     if rule == "greatest":
-        return F.greatest(t, s)
+        return f"greatest({t}, {s})"
     raise ValueError(f"unknown update policy {rule!r} for {c}")
 
 
-def _row_after(policy: dict[str, str]) -> list[Column]:
-    action = F.col("action")
-    return [
-        F.when(action == UPDATE, _merged_column(c, policy))
-        .when(action == UNTOUCHED, F.col(_t(c)))
-        .otherwise(F.col(_s(c))).alias(c)
-        for c in INVENTORY_COLUMNS
-    ]
+def _after_sql(c: str, policy: dict[str, str]) -> str:
+    return (f"CASE action WHEN '{UPDATE}' THEN {_merged_sql(c, policy)} "
+            f"WHEN '{UNTOUCHED}' THEN {_t(c)} ELSE {_s(c)} END")
+
+
+def _row_after(policy: dict[str, str]) -> list[str]:
+    return [f"{_after_sql(c, policy)} AS {c}" for c in INVENTORY_COLUMNS]
 
 
 def apply_plan(plan: DataFrame, policy: dict[str, str]) -> DataFrame:
     """The table after the upsert: target rows (updated or not) plus inserts."""
-    kept = plan.where(F.col("action") != DISCARDED)
-    return kept.select(_row_after(policy))
+    return plan.where(F.col("action") != DISCARDED).selectExpr(*_row_after(policy))
 
 
 def change_feed(plan: DataFrame, policy: dict[str, str], commit_ts: datetime) -> DataFrame:
@@ -214,27 +216,26 @@ def change_feed(plan: DataFrame, policy: dict[str, str], commit_ts: datetime) ->
     the previous table by its postimage and adding the inserts reproduces the
     upserted table.
     """
-    changed = plan.where(F.col("action").isin(UPDATE, INSERT))
-    before = F.struct(*[F.col(_t(c)).alias(c) for c in INVENTORY_COLUMNS],
-                      F.lit("update_preimage").alias("change_type"))
-    after = F.struct(*_row_after(policy), F.lit("update_postimage").alias("change_type"))
-    inserted = F.struct(*[F.col(_s(c)).alias(c) for c in INVENTORY_COLUMNS],
-                        F.lit("insert").alias("change_type"))
-    images = F.when(F.col("action") == UPDATE, F.array(before, after)).otherwise(
-        F.array(inserted))
-    return changed.select(F.explode(images).alias("c")).select(
-        "c.*", F.lit(commit_ts).alias("commit_ts"))
+    def image(values: list[str], kind: str) -> str:
+        fields = ", ".join(f"'{c}', {v}" for c, v in zip(INVENTORY_COLUMNS, values))
+        return f"named_struct({fields}, 'change_type', '{kind}')"
+
+    before = image([_t(c) for c in INVENTORY_COLUMNS], "update_preimage")
+    after = image([_after_sql(c, policy) for c in INVENTORY_COLUMNS], "update_postimage")
+    inserted = image([_s(c) for c in INVENTORY_COLUMNS], "insert")
+    images = (f"explode(CASE WHEN action = '{UPDATE}' THEN array({before}, {after}) "
+              f"ELSE array({inserted}) END) AS c")
+    changed = plan.where(F.col("action").isin(UPDATE, INSERT)).selectExpr(images)
+    return changed.select("c.*", F.lit(commit_ts).alias("commit_ts"))
 
 
 def metrics_columns() -> list[Column]:
     """Aggregates that summarise a plan's actions as the upsert reports them."""
-    inserted = F.count_if(F.col("action") == INSERT)
-    updated = F.count_if(F.col("action") == UPDATE)
     return [
-        (inserted + updated).alias("num_affected_rows"),
-        updated.alias("num_updated_rows"),
-        F.lit(0).cast("long").alias("num_deleted_rows"),
-        inserted.alias("num_inserted_rows"),
+        F.expr(f"count_if(action IN ('{INSERT}', '{UPDATE}'))").alias("num_affected_rows"),
+        F.expr(f"count_if(action = '{UPDATE}')").alias("num_updated_rows"),
+        F.expr("CAST(0 AS bigint)").alias("num_deleted_rows"),
+        F.expr(f"count_if(action = '{INSERT}')").alias("num_inserted_rows"),
     ]
 
 

@@ -47,12 +47,16 @@ class SyncResult:
 
 def audit_source(events: DataFrame, workspaces: DataFrame, run_ts: datetime,
                  mark: datetime, lookback: timedelta = timedelta(0),
-                 until: datetime | None = None) -> DataFrame:
-    """Inventory-shaped rows from the lifecycle events after the mark."""
+                 until: datetime | None = None,
+                 dimension: DataFrame | None = None) -> DataFrame:
+    """Inventory-shaped rows from the lifecycle events after the mark.
+
+    ``dimension`` may pass the running-workspace dimension already built
+    from ``workspaces`` (a replay builds it once for all days).
+    """
     new_events = events_since(events, mark, lookback, until)
-    enriched = enrich_workspace(rollup_events(new_events),
-                                running_workspace_dimension(workspaces))
-    return shape_audit_rows(enriched, run_ts)
+    dim = dimension if dimension is not None else running_workspace_dimension(workspaces)
+    return shape_audit_rows(enrich_workspace(rollup_events(new_events), dim), run_ts)
 
 
 def audit_plan(current: DataFrame, shaped: DataFrame, strategy: str = "shuffle") -> DataFrame:
@@ -77,7 +81,8 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
                rules: DataFrame | None = None, floor: datetime = DEFAULT_FLOOR,
                lookback: timedelta = timedelta(0), until: datetime | None = None,
                events: DataFrame | None = None, report: bool = True,
-               mark: datetime | None = None, strategy: str = "auto") -> SyncResult:
+               mark: datetime | None = None, strategy: str = "auto",
+               dimension: DataFrame | None = None) -> SyncResult:
     """Run one sync from the inventory at ``source_location`` into ``target_location``.
 
     In production both locations are the same table.  ``lookback`` re-reads a
@@ -92,7 +97,7 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
     if mark is None:
         mark = high_water_mark(current, floor)
     lifecycle = events if events is not None else lifecycle_events(audit_log)
-    shaped = audit_source(lifecycle, workspaces, run_ts, mark, lookback, until)
+    shaped = audit_source(lifecycle, workspaces, run_ts, mark, lookback, until, dimension)
     plan = audit_plan(current, shaped, strategy)
     table, obs = observed_apply(plan, AUDIT_POLICY)
     path = write_version(table, target_location)
@@ -165,13 +170,14 @@ def replay_daily_syncs(spark: SparkSession, location: str, audit_log: DataFrame,
         events = spark.read.parquet(events_path)
     runs = [datetime.combine(day, time(*at), tzinfo=timezone.utc) for day in days]
     busy = _days_with_events(events, runs)
+    dimension = running_workspace_dimension(workspaces)
     mark = high_water_mark(read_inventory(spark, location), floor)
     for i, run_ts in enumerate(runs):
         if i > 0 and i not in busy:
             continue
         result = daily_sync(spark, location, location, audit_log, workspaces, run_ts,
                             floor=floor, until=run_ts, events=events, report=False, mark=mark,
-                            strategy="shuffle")
+                            strategy="shuffle", dimension=dimension)
         if result.metrics["num_inserted_rows"] > 0:
             mark = run_ts
     return read_inventory(spark, location)

@@ -5,7 +5,11 @@ A write goes to a folder no one reads yet, and Spark's output committer marks
 it complete with ``_SUCCESS`` only when every task has finished, so readers
 always see the last complete write and a failed run leaves the previous one
 in place.  Writing a new version never touches the version being read, which
-is how an upsert can read and replace the same table.  A location may also be
+is how an upsert can read and replace the same table.
+
+Versions are numbered 1, 2, 3, ... and this module never deletes one, so the
+newest is found with a logarithmic number of existence probes; when version
+1 is absent (old versions were removed, oldest first) the folder is listed.  A location may also be
 a plain parquet file or folder (for example an exported table); it is then
 read as it is, as a single version.
 """
@@ -15,7 +19,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from asset_ledger.schema import INVENTORY_COLUMNS, INVENTORY_SCHEMA
 
@@ -51,22 +55,52 @@ def versions(spark: SparkSession, location: str) -> list[tuple[int, bool]]:
     return sorted(found)
 
 
+def _has(fs, jvm, location: str, number: int, marker: str = "") -> bool:
+    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(location, number) + marker)))
+
+
+def last_version_number(spark: SparkSession, location: str) -> int:
+    """Highest version number present at ``location`` (complete or not), 0 for none."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, location)
+    if not _has(fs, jvm, location, 1):
+        numbers = [n for n, _ in versions(spark, location)]
+        return numbers[-1] if numbers else 0
+    low, high = 1, 2
+    while _has(fs, jvm, location, high):
+        low, high = high, high * 2
+    while high - low > 1:
+        mid = (low + high) // 2
+        low, high = (mid, high) if _has(fs, jvm, location, mid) else (low, mid)
+    return low
+
+
 def current_version(spark: SparkSession, location: str) -> int | None:
     """Number of the latest complete version, or None."""
-    done = [n for n, ok in versions(spark, location) if ok]
-    return done[-1] if done else None
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, location)
+    number = last_version_number(spark, location)
+    while number > 0 and not _has(fs, jvm, location, number, "/_SUCCESS"):
+        number -= 1
+    if number == 0 or not _has(fs, jvm, location, number):
+        done = [n for n, ok in versions(spark, location) if ok]
+        return done[-1] if done else None
+    return number
 
 
 def version_path(location: str, number: int) -> str:
     return f"{location.rstrip('/')}/{VERSION_PREFIX}{number:010d}"
 
 
+# The inventory columns with their comments, all nullable, for reading and writing
+# versions (the key's not-null declaration belongs to the created table).
+_READ_SCHEMA = T.StructType([T.StructField(f.name, f.dataType, True, f.metadata)
+                             for f in INVENTORY_SCHEMA.fields])
+
+
 def conform(df: DataFrame) -> DataFrame:
     """Project ``df`` onto the 13 inventory columns in table order and types."""
-    return df.select(
-        [F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata)
-         for f in INVENTORY_SCHEMA.fields]
-    )
+    return df.to(_READ_SCHEMA)
 
 
 def read_inventory(spark: SparkSession, location: str) -> DataFrame:
@@ -80,7 +114,7 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
     number = current_version(spark, location)
     if number is not None:
         source = version_path(location, number)
-    elif versions(spark, location):
+    elif last_version_number(spark, location) > 0:
         raise FileNotFoundError(f"no complete version of the inventory at {location}")
     else:
         source = location
@@ -95,8 +129,7 @@ def write_version(df: DataFrame, location: str, *, columns: list[str] | None = N
     to the fixed schema; other tables pass ``columns`` to keep their own.
     """
     spark = df.sparkSession
-    numbers = [n for n, _ in versions(spark, location)]
-    target = version_path(location, (numbers[-1] if numbers else 0) + 1)
+    target = version_path(location, last_version_number(spark, location) + 1)
     out = df.select(columns) if columns is not None else conform(df)
     out.write.mode("errorifexists").parquet(target)
     return target

@@ -29,11 +29,12 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """The input tables of one folder, read lazily on first use."""
+    """The input tables of one folder, each read once, on first use."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -41,4 +42,6 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return load(self.spark, self.root, name)
+        if name not in self._frames:
+            self._frames[name] = load(self.spark, self.root, name)
+        return self._frames[name]

@@ -103,3 +103,17 @@ def test_replay_shortcuts_match_a_naive_daily_loop(spark, scratch, odd):
         daily.daily_sync(spark, slow, slow, t.audit_log, t.workspaces, run_ts, until=run_ts,
                          report=False)
     assert spark_rows(got) == spark_rows(inv.read_inventory(spark, slow))
+
+
+def test_version_search_agrees_with_a_full_listing(spark, scratch):
+    location = f"{scratch}/inv"
+    rows = inventory(spark, [{"dashboard_id": "a"}])
+    for _ in range(11):
+        inv.write_version(rows, location)
+    boom = rows.withColumn("dashboard_id", F.raise_error(F.lit("stopped mid-write")))
+    with pytest.raises(Exception):
+        inv.write_version(boom, location)
+    listed = inv.versions(spark, location)
+    assert [n for n, _ in listed] == list(range(1, 13)) and listed[-1] == (12, False)
+    assert inv.last_version_number(spark, location) == 12
+    assert inv.current_version(spark, location) == 11
