@@ -118,7 +118,8 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
         raise FileNotFoundError(f"no complete version of the inventory at {location}")
     else:
         source = location
-    return conform(spark.read.parquet(source))
+    # Parquet resolves columns by name; the fixed schema spares footer inference.
+    return spark.read.schema(_READ_SCHEMA).parquet(source)
 
 
 def write_version(df: DataFrame, location: str, *, columns: list[str] | None = None) -> str:
