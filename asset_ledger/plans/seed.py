@@ -62,7 +62,9 @@ def bootstrap_crawl(workspaces: DataFrame, listing_pages: DataFrame,
     targets = crawl_targets(workspaces)
     pages_rows = run_pages(listing_pages, run_id).join(
         targets.select("request_host"), "request_host", "left_semi")
-    pages = follow_listing_pages(pages_rows)
+    # Per-page outcomes are small (no bodies); materialised once, they serve the
+    # records, the outcomes and the report without parsing the bodies again.
+    pages = follow_listing_pages(pages_rows).checkpoint()
     outcomes = crawl_outcomes(pages)
     records = crawl_workspaces(pages_rows, pages, outcomes)
     silent = targets.join(outcomes.select("request_host"), "request_host", "left_anti").select(
