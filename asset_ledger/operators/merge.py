@@ -46,6 +46,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from asset_ledger.schema import INVENTORY_COLUMNS
+from asset_ledger.session import checkpoint_root
 
 KEY = "dashboard_id"
 UPDATE, UNTOUCHED, INSERT, DISCARDED = "update", "untouched", "insert", "discarded"
@@ -165,6 +166,7 @@ def merge_plan(target: DataFrame, source: DataFrame, *, insert_if: Column | None
     (the caller vouches for the source's size) or ``auto``.
     """
     if strategy == "auto":
+        checkpoint_root(source.sparkSession)
         source = source.select(INVENTORY_COLUMNS).checkpoint()
         strategy = "broadcast" if source.count() <= max_broadcast_rows else "shuffle"
     if strategy == "broadcast":
