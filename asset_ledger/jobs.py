@@ -94,12 +94,12 @@ def lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    """Write the de-duplicated log to its own table and return it."""
+    """Write the de-duplicated log to its own table, partitioned by day, and return it."""
     t = _tables(spark, root)
     location = new_location(spark, "audit-log-deduplicated")
     path = inv.write_version(audit_src.dedupe_audit_log(t.audit_log), location,
-                             columns=t.audit_log.columns)
-    return spark.read.parquet(path)
+                             columns=t.audit_log.columns, partition_by=["event_date"])
+    return spark.read.parquet(path).select(t.audit_log.columns)
 
 
 def high_water_mark_job(spark: SparkSession, root: str,

@@ -122,17 +122,24 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(_READ_SCHEMA).parquet(source)
 
 
-def write_version(df: DataFrame, location: str, *, columns: list[str] | None = None) -> str:
+def write_version(df: DataFrame, location: str, *, columns: list[str] | None = None,
+                  partition_by: list[str] | None = None) -> str:
     """Write ``df`` as the next version at ``location`` and return its folder.
 
     The version number follows every folder present, complete or not, so a
     failed write is never reused or removed.  Inventory frames are conformed
-    to the fixed schema; other tables pass ``columns`` to keep their own.
+    to the fixed schema; other tables pass ``columns`` to keep their own, and
+    may be partitioned (``partition_by``), rebalanced so each partition value
+    gets files of a reasonable size.
     """
     spark = df.sparkSession
     target = version_path(location, last_version_number(spark, location) + 1)
     out = df.select(columns) if columns is not None else conform(df)
-    out.write.mode("errorifexists").parquet(target)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = out.hint("rebalance", *partition_by).write.mode("errorifexists") \
+            .partitionBy(*partition_by)
+    writer.parquet(target)
     return target
 
 
