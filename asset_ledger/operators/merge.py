@@ -284,15 +284,19 @@ def replay_change_feed(previous: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply a change feed to the previous table.
 
     Each preimage removes one previous row with exactly those values (nulls
-    equal); postimages and inserts are added.  Matching counts rows per
-    distinct value tuple, so an id stored twice is handled row for row.  The
-    whole-row match is an equi-join on a hash of all 13 columns refined by a
-    null-safe comparison of each column.
+    equal); postimages and inserts are added.  Only previous rows whose id
+    has a preimage take part in the matching: the others pass through an
+    anti join on the id.  Among those, rows are counted per distinct value
+    tuple (an id stored twice is handled row for row) and matched with a
+    null-safe comparison of all 13 columns.
     """
     cols = INVENTORY_COLUMNS
     removed = changes.where(F.col("change_type") == "update_preimage").select(cols)
     added = changes.where(F.col("change_type").isin("update_postimage", "insert")).select(cols)
-    prev_n = previous.groupBy(cols).agg(F.count(F.lit(1)).alias("_n"))
+    touched_ids = removed.select(KEY).distinct()
+    untouched = previous.select(cols).join(touched_ids, KEY, "left_anti")
+    touched = previous.select(cols).join(touched_ids, KEY, "left_semi")
+    prev_n = touched.groupBy(cols).agg(F.count(F.lit(1)).alias("_n"))
     rem_n = removed.groupBy(cols).agg(F.count(F.lit(1)).alias("_r"))
     cond = [prev_n[c].eqNullSafe(rem_n[c]) for c in cols]
     left = prev_n.join(rem_n, cond, "left").select(
@@ -301,4 +305,4 @@ def replay_change_feed(previous: DataFrame, changes: DataFrame) -> DataFrame:
     ).where(F.col("_keep") > 0)
     survivors = left.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_keep"))).alias("_i")) \
         .drop("_i")
-    return survivors.unionByName(added)
+    return untouched.unionByName(survivors).unionByName(added)
