@@ -284,3 +284,14 @@ def test_change_feed_replays_to_the_upserted_table(spark):
     expected = merge.apply_plan(plan, merge.AUDIT_POLICY)
     assert sorted(map(tuple, replayed.select(INVENTORY_COLUMNS).collect()), key=str) == \
         sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_broadcast_upsert_rejects_bad_keys_before_writing(spark, scratch):
+    target = inventory(spark, [{"dashboard_id": "d1", "source": "API_SEED"}])
+    for bad in (["d2", "d2"], [None]):
+        staged = inventory(spark, [{"dashboard_id": k} for k in bad])
+        location = f"{scratch}/b"
+        with pytest.raises(ValueError):
+            plan = merge.merge_plan(target, staged, strategy="broadcast")
+            inv.write_version(merge.apply_plan(plan, merge.SNAPSHOT_POLICY), location)
+        assert inv.current_version(spark, location) is None
