@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from asset_ledger.llm.storage import store
 from asset_ledger.llm.workers import map_arrow
+from asset_ledger.session import checkpoint_root
 
 SPLITTER_CHARS = 32
 
@@ -105,8 +106,9 @@ def mark_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 keep: str = "smallest") -> DataFrame:
     """The rows that stay, with all their columns."""
-    leaders = store(_sorted_runs(docs, doc_id, text, keep, docs.columns).where("leads"),
-                    "content-leaders")
+    # A checkpoint holds whole texts only until the result has been used.
+    checkpoint_root(docs.sparkSession)
+    leaders = _sorted_runs(docs, doc_id, text, keep, docs.columns).where("leads").checkpoint()
     kept = (leaders.join(F.broadcast(_split_groups(leaders)), "sha", "left")
             .where("first_part is null or part = first_part"))
     return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])

@@ -233,10 +233,11 @@ def assign_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFr
 
     earlier = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     firsts = counts.select("size", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("first"))
-    placed = (pieces.join(firsts, ["size", "task"])
-              .withColumn("place", place("size", F.col("first") + F.col("nth"))))
+    placed = (pieces.select("size", "task", "nth", "length").join(firsts, ["size", "task"])
+              .withColumn("place", place("size", F.col("first") + F.col("nth"))).select("*", "place.*"))
     before = (Window.partitionBy("sequence_id").orderBy(F.desc("size"), "slot")
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (placed.select("*", "place.*")
-            .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .drop("size", "task", "nth", "first", "place", "slot"))
+    offset = F.coalesce(F.sum("length").over(before), F.lit(0)).alias("offset")
+    # The token ids are shuffled once, to meet their places; all else works on lengths.
+    return (pieces.join(placed.select("size", "task", "nth", "sequence_id", offset), ["size", "task", "nth"])
+            .drop("size", "task", "nth"))
