@@ -284,11 +284,17 @@ def crawl_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crawl_workspaces(spark: SparkSession, root: str) -> DataFrame:
-    return listing.crawl_workspaces(_tables(spark, root).listing_pages)
+    """Records of every workspace whose paging succeeded; failed ones are stored with their status."""
+    pages = _tables(spark, root).listing_pages
+    outcomes = listing.crawl_outcomes(listing.follow_listing_pages(pages))
+    failures = listing.crawl_failures(outcomes)
+    inv.write_version(failures, new_location(spark, "crawl-failures"), columns=failures.columns)
+    return listing.crawl_workspaces(pages)
 
 
 def flatten_listing(spark: SparkSession, root: str) -> DataFrame:
-    return listing.flatten_listing(crawl_workspaces(spark, root)).drop("workspace_name")
+    return listing.flatten_listing(listing.crawl_workspaces(_tables(spark, root).listing_pages)).drop(
+        "workspace_name")
 
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -297,7 +303,8 @@ def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write unusable listing records to their own table and return it."""
-    q = listing.listing_quarantine(listing.flatten_listing(crawl_workspaces(spark, root)))
+    q = listing.listing_quarantine(listing.flatten_listing(
+        listing.crawl_workspaces(_tables(spark, root).listing_pages)))
     location = new_location(spark, "listing-quarantine")
     return spark.read.parquet(inv.write_version(q, location, columns=q.columns))
 
@@ -305,12 +312,12 @@ def listing_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def _staged(t: Tables, run_id: int, run_ts: datetime) -> DataFrame:
     pages = t.listing_pages.where(F.col("run_id") == F.lit(run_id))
     flat = listing.flatten_listing(listing.crawl_workspaces(pages))
-    return listing.stage_snapshot(flat, t.workspaces, run_ts)
+    return listing.staged_rows(flat, t.workspaces, run_ts)
 
 
 def stage_snapshot(spark: SparkSession, root: str, run_id: int = FIRST_CRAWL_RUN,
                    run_ts: datetime = FIRST_CRAWL_TS) -> DataFrame:
-    return _staged(_tables(spark, root), run_id, run_ts)
+    return listing.key_checked(_staged(_tables(spark, root), run_id, run_ts))
 
 
 def merge_snapshot(spark: SparkSession, root: str, run_id: int = SECOND_CRAWL_RUN,

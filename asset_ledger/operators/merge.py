@@ -23,19 +23,8 @@ A target id stored twice is updated in both rows.  The source key must be
 unique and non-null; the check runs inside the same job (a window count that
 shares the join's shuffle) and fails it before anything is committed.
 
-Two physical strategies give the same plan rows:
-
-* ``shuffle`` -- one full outer join; both sides are hash-partitioned on the
-  key (the source usually already is), the inventory is shuffled once;
-* ``broadcast`` -- for a source of proven small size: the source is joined
-  to the inventory map-side (the inventory is read, never shuffled), and the
-  unmatched source rows are found by an anti join against the matched keys,
-  which are no more numerous than the source.
-
-``auto`` materialises the source once (a reliable checkpoint), counts it,
-and broadcasts it only when it has at most ``max_broadcast_rows`` rows; a
-larger source takes the shuffle join.  A daily batch is a tiny fraction of
-the inventory, so the daily upsert normally avoids shuffling the table.
+The plan is one full outer join at every size.  Spark picks the join from the
+sizes it knows, and splits the partitions of frequent keys at run time.
 """
 
 from __future__ import annotations
@@ -46,15 +35,10 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from asset_ledger.schema import INVENTORY_COLUMNS
-from asset_ledger.session import checkpoint_root
 
 KEY = "dashboard_id"
 UPDATE, UNTOUCHED, INSERT, DISCARDED = "update", "untouched", "insert", "discarded"
 
-# Largest source (rows) broadcast to the inventory by the ``auto`` strategy:
-# about 2 million 13-column rows stay well under a few hundred MB.
-MAX_BROADCAST_ROWS = 2_000_000
-
 # The audit upsert: keep the later update time, take the status of the
 # latest events, fill six columns only where the target has none.
 AUDIT_POLICY = {
@@ -84,18 +68,6 @@ def _s(c: str) -> str:
     return f"s__{c}"
 
 
-def _prepared_source(source: DataFrame, insert_if: Column | None,
-                     check_keys: bool) -> DataFrame:
-    src = source.select(INVENTORY_COLUMNS)
-    if check_keys:
-        per_key = F.count(F.lit(1)).over(Window.partitionBy(KEY))
-        bad = F.col(KEY).isNull() | (per_key > 1)
-    else:
-        bad = F.lit(False)
-    return src.select("*", bad.alias("_bad_key"),
-                      (insert_if if insert_if is not None else F.lit(True)).alias("_insert"))
-
-
 # The plan's projections are written as SQL expressions: one call builds a
 # whole projection, which keeps planning cheap for jobs that upsert often.
 
@@ -120,62 +92,24 @@ CASE
 END AS action"""
 
 
-def _labelled(joined: DataFrame) -> DataFrame:
-    return joined.selectExpr(*[_t(c) for c in INVENTORY_COLUMNS],
-                             *[_s(c) for c in INVENTORY_COLUMNS], _ACTION_SQL)
-
-
-def _shuffle_plan(target: DataFrame, src: DataFrame) -> DataFrame:
-    t, s = _sides(target, src)
-    return _labelled(t.join(s, F.col(_t(KEY)) == F.col(_s(KEY)), "full_outer"))
-
-
-def _broadcast_plan(target: DataFrame, src: DataFrame) -> DataFrame:
-    t, s = _sides(target, src)
-    on_target = t.join(F.broadcast(s), F.col(_t(KEY)) == F.col(_s(KEY)), "left")
-    keys = src.selectExpr(f"{KEY} AS _k")
-    matched = target.selectExpr(f"{KEY} AS _k").join(F.broadcast(keys), "_k", "left_semi") \
-        .distinct()
-    unmatched = s.join(F.broadcast(matched), F.col(_s(KEY)) == F.col("_k"), "left_anti")
-    nulls = [f"CAST(NULL AS {target.schema[c].dataType.simpleString()}) AS {_t(c)}"
-             for c in INVENTORY_COLUMNS]
-    unmatched = unmatched.selectExpr(*nulls, "CAST(NULL AS boolean) AS _in_t",
-                                     *[_s(c) for c in INVENTORY_COLUMNS],
-                                     "_bad_key", "_insert", "_in_s")
-    return _labelled(on_target.unionByName(unmatched))
-
-
-def _check_small_source(src: DataFrame) -> None:
-    bad = src.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).where(
-        F.col(KEY).isNull() | (F.col("n") > 1)).limit(1).collect()
-    if bad:
-        raise ValueError(f"null or repeated source key: {bad[0][KEY]!r}")
-
-
-def merge_plan(target: DataFrame, source: DataFrame, *, insert_if: Column | None = None,
-               check_keys: bool = True, strategy: str = "shuffle",
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def merge_plan(target: DataFrame, source: DataFrame, *,
+               insert_if: Column | None = None) -> DataFrame:
     """Match target and source rows on the key and label each with an action.
 
     Returns the columns of both sides prefixed ``t__`` and ``s__`` plus
     ``action``.  ``insert_if`` is a condition on the source columns (by their
     plain names) for inserting an unmatched source row; by default every one
-    is inserted.  With ``check_keys`` a null or repeated source key fails the
-    job that consumes the plan (or, when the source is materialised for a
-    broadcast, fails at once).  ``strategy`` is ``shuffle``, ``broadcast``
-    (the caller vouches for the source's size) or ``auto``.
+    is inserted.  A null or repeated source key fails the job that consumes
+    the plan, before it commits anything.
     """
-    if strategy == "auto":
-        checkpoint_root(source.sparkSession)
-        source = source.select(INVENTORY_COLUMNS).checkpoint()
-        strategy = "broadcast" if source.count() <= max_broadcast_rows else "shuffle"
-    if strategy == "broadcast":
-        if check_keys:
-            _check_small_source(source.select(INVENTORY_COLUMNS))
-        return _broadcast_plan(target, _prepared_source(source, insert_if, False))
-    if strategy != "shuffle":
-        raise ValueError(f"unknown merge strategy {strategy!r}")
-    return _shuffle_plan(target, _prepared_source(source, insert_if, check_keys))
+    per_key = F.count(F.lit(1)).over(Window.partitionBy(KEY))
+    src = source.select(
+        *INVENTORY_COLUMNS, (F.col(KEY).isNull() | (per_key > 1)).alias("_bad_key"),
+        (insert_if if insert_if is not None else F.lit(True)).alias("_insert"))
+    t, s = _sides(target, src)
+    joined = t.join(s, F.col(_t(KEY)) == F.col(_s(KEY)), "full_outer")
+    return joined.selectExpr(*[_t(c) for c in INVENTORY_COLUMNS],
+                             *[_s(c) for c in INVENTORY_COLUMNS], _ACTION_SQL)
 
 
 def plan_actions(plan: DataFrame) -> DataFrame:
@@ -265,13 +199,8 @@ def metrics_from_observation(obs: Observation) -> dict[str, int]:
 
 
 def merge_audit(target: DataFrame, shaped: DataFrame) -> DataFrame:
-    """Audit upsert: ids seen created are inserted, matched rows follow AUDIT_POLICY.
-
-    The source is one row per id by construction (a grouped rollup), so its
-    key check is skipped.
-    """
-    plan = merge_plan(target, shaped, insert_if=F.col("create_time").isNotNull(),
-                      check_keys=False)
+    """Audit upsert: ids seen created are inserted, matched rows follow AUDIT_POLICY."""
+    plan = merge_plan(target, shaped, insert_if=F.col("create_time").isNotNull())
     return apply_plan(plan, AUDIT_POLICY)
 
 

@@ -3,8 +3,7 @@
 Each query's SQL is its own ``.sql`` file in the ``sql`` folder beside the
 module that computes it, written for DuckDB over the input tables registered
 as views under their table names.  A file may start with ``-- with: X.sql``
-to begin with the shared steps in ``X.sql`` (a ``WITH`` list) and with
-``-- lookback: N`` to re-read N hours before the high-water mark.  The tests
+to begin with the shared steps in ``X.sql`` (a ``WITH`` list).  The tests
 compare each job with its SQL.
 """
 
@@ -20,21 +19,17 @@ _SOURCES = _HERE / "sources" / "sql"
 ORACLE_FILES = {
     name: _OPERATORS / f"{name}.sql"
     for name in [
-        "high_water_mark", "events_since", "rollup_events", "enrich_workspace",
-        "shape_audit_rows", "merge_plan", "merge_metrics", "merge_audit", "change_feed",
-        "change_feed_replay", "daily_audit_sync", "daily_sync_restart", "lookback_sync",
-        "audit_only_backfill", "new_today", "count_new_by_tier", "run_summary", "tier_notices",
+        "high_water_mark", "new_today", "count_new_by_tier", "run_summary", "tier_notices",
         "evaluate_new_dashboards", "alert_rows", "alert_status", "alert_notifications",
         "alert_history_summary", "validate_inventory_keys", "inventory_by_tier",
-        "mixed_workspace_rows", "audit_quarantine", "missed_creates", "discarded_audit_keys",
-        "workspace_activity_daily", "new_dashboards_by_day", "top_creators",
-        "stale_dashboards", "trashed_after_create", "inventory_growth",
+        "mixed_workspace_rows", "audit_quarantine", "missed_creates", "workspace_activity_daily",
+        "top_creators", "stale_dashboards", "trashed_after_create", "inventory_growth",
     ]
 } | {
     name: _SOURCES / f"{name}.sql"
     for name in [
-        "running_workspaces", "dedupe_workspaces", "normalize_workspaces", "classify_tier",
-        "flag_deprecated", "classify_tier_seed", "classifier_disagreement", "audit_events",
+        "running_workspaces", "dedupe_workspaces", "normalize_workspaces", "classify_tier_seed",
+        "audit_events",
         "lifecycle_events", "read_inventory", "create_inventory", "dedupe_audit_log",
         "resolve_workspace", "follow_listing_pages", "crawl_report", "flatten_listing",
         "parse_timestamps", "listing_quarantine", "stage_snapshot", "bootstrap_inventory",
@@ -45,18 +40,15 @@ ORACLE_FILES = {
 
 
 def render(path: Path) -> str:
-    """The SQL of ``path`` with its shared steps prepended and parameters filled."""
+    """The SQL of ``path`` with its shared steps prepended."""
     text = path.read_text()
-    lookback = 0
     prefix = ""
     for line in text.splitlines():
         if not line.startswith("--"):
             break
         if line.startswith("-- with:"):
             prefix = (path.parent / line.split(":", 1)[1].strip()).read_text()
-        elif line.startswith("-- lookback:"):
-            lookback = int(line.split(":", 1)[1])
-    return (prefix + "\n" + text).replace("__LOOKBACK_HOURS__", str(lookback))
+    return prefix + "\n" + text
 
 
 def oracle_sql(name: str) -> str:

@@ -24,7 +24,7 @@ from asset_ledger.operators.audit import (
 )
 from asset_ledger.operators.checks import validate_inventory_keys
 from asset_ledger.operators.merge import (
-    AUDIT_POLICY, apply_plan, merge_plan, metrics_from_observation, observed_apply,
+    AUDIT_POLICY, merge_plan, metrics_from_observation, observed_apply,
 )
 from asset_ledger.schema import DEFAULT_FLOOR, utc_date
 from asset_ledger.sources.audit import lifecycle_events
@@ -59,21 +59,14 @@ def audit_source(events: DataFrame, workspaces: DataFrame, run_ts: datetime,
     return shape_audit_rows(enrich_workspace(rollup_events(new_events), dim), run_ts)
 
 
-def audit_plan(current: DataFrame, shaped: DataFrame, strategy: str = "shuffle") -> DataFrame:
-    """The audit upsert's plan: insert ids seen created, update matched rows.
-
-    The rollup is one row per id by construction, so the key check is off.
-    """
-    return merge_plan(current, shaped, insert_if=F.col("create_time").isNotNull(),
-                      check_keys=False, strategy=strategy)
+def audit_plan(current: DataFrame, shaped: DataFrame) -> DataFrame:
+    """The audit upsert's plan: insert ids seen created, update matched rows."""
+    return merge_plan(current, shaped, insert_if=F.col("create_time").isNotNull())
 
 
-def sync_result_frame(current: DataFrame, events: DataFrame, workspaces: DataFrame,
-                      run_ts: datetime, mark: datetime,
-                      lookback: timedelta = timedelta(0)) -> DataFrame:
-    """The upserted table as a frame, without writing it."""
-    shaped = audit_source(events, workspaces, run_ts, mark, lookback)
-    return apply_plan(audit_plan(current, shaped), AUDIT_POLICY)
+def log_from(audit_log: DataFrame, start: datetime) -> DataFrame:
+    """The log from the UTC day of ``start`` on, so that a log stored by day is read from there."""
+    return audit_log.where(F.col("event_date") >= F.lit(utc_date(start)))
 
 
 def daily_sync(spark: SparkSession, source_location: str, target_location: str,
@@ -81,7 +74,7 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
                rules: DataFrame | None = None, floor: datetime = DEFAULT_FLOOR,
                lookback: timedelta = timedelta(0), until: datetime | None = None,
                events: DataFrame | None = None, report: bool = True,
-               mark: datetime | None = None, strategy: str = "auto",
+               mark: datetime | None = None,
                dimension: DataFrame | None = None) -> SyncResult:
     """Run one sync from the inventory at ``source_location`` into ``target_location``.
 
@@ -96,12 +89,12 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
     current = read_inventory(spark, source_location)
     if mark is None:
         mark = high_water_mark(current, floor)
-    lifecycle = events if events is not None else lifecycle_events(audit_log)
+    lifecycle = events if events is not None else lifecycle_events(log_from(audit_log, mark - lookback))
     shaped = audit_source(lifecycle, workspaces, run_ts, mark, lookback, until, dimension)
-    plan = audit_plan(current, shaped, strategy)
+    plan = audit_plan(current, shaped)
     table, obs = observed_apply(plan, AUDIT_POLICY)
     path = write_version(table, target_location)
-    written = read_inventory(spark, target_location) if report else table
+    written = read_inventory(spark, target_location)
     result = SyncResult(version_path=path, table=written, mark=mark,
                         metrics=metrics_from_observation(obs))
     if report:
@@ -158,10 +151,7 @@ def replay_daily_syncs(spark: SparkSession, location: str, audit_log: DataFrame,
 
     The mark moves only when a run inserts rows, and then to that run's time,
     so after the first day it follows from each run's insert count instead of
-    a scan.  A day with no event since the previous run time re-applies the
-    previous batch (or an empty one) and cannot change the table, so its
-    upsert is skipped; the per-day event counts come from one small grouped
-    query.
+    a scan.
     """
     events = lifecycle_events(audit_log)
     if work_location:
@@ -169,28 +159,12 @@ def replay_daily_syncs(spark: SparkSession, location: str, audit_log: DataFrame,
         events.write.mode("errorifexists").parquet(events_path)
         events = spark.read.parquet(events_path)
     runs = [datetime.combine(day, time(*at), tzinfo=timezone.utc) for day in days]
-    busy = _days_with_events(events, runs)
     dimension = running_workspace_dimension(workspaces)
     mark = high_water_mark(read_inventory(spark, location), floor)
-    for i, run_ts in enumerate(runs):
-        if i > 0 and i not in busy:
-            continue
+    for run_ts in runs:
         result = daily_sync(spark, location, location, audit_log, workspaces, run_ts,
                             floor=floor, until=run_ts, events=events, report=False, mark=mark,
-                            strategy="shuffle", dimension=dimension)
+                            dimension=dimension)
         if result.metrics["num_inserted_rows"] > 0:
             mark = run_ts
     return read_inventory(spark, location)
-
-
-def _days_with_events(events: DataFrame, runs: list[datetime]) -> set[int]:
-    """Indexes i of the runs with an event in (runs[i-1], runs[i]]."""
-    if not runs:
-        return set()
-    bounds = F.array(*[F.lit(r) for r in runs])
-    # Index of the first run at or after the event: the day whose batch first holds it.
-    first = F.array_position(F.transform(bounds, lambda b: b >= F.col("event_time")), True) - 1
-    per_day = events.where(F.col("event_time") <= F.lit(runs[-1])).select(
-        first.alias("i")).groupBy("i").count()
-    # At most one row per replayed day.
-    return {r["i"] for r in per_day.collect()}

@@ -18,18 +18,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asset_ledger.operators.merge import (
-    MAX_BROADCAST_ROWS, SNAPSHOT_POLICY, apply_plan, merge_plan,
-)
+from asset_ledger.operators.checks import validate_inventory_keys
+from asset_ledger.operators.merge import merge_snapshot
 from asset_ledger.session import checkpoint_root
 from asset_ledger.sources.inventory import create_inventory, read_inventory, write_version
 from asset_ledger.sources.listing import (
     WORKSPACE_KEY, crawl_outcomes, crawl_workspaces, flatten_listing, follow_listing_pages,
-    key_checked, resolve_workspace, stage_rows, stage_snapshot,
+    resolve_workspace, stage_rows, staged_rows,
 )
 from asset_ledger.sources.workspaces import dedupe_workspaces, normalize_workspaces
 from asset_ledger.functions.hosts import normalize_host
-from asset_ledger.schema import INVENTORY_COLUMNS
 
 
 @dataclass
@@ -79,20 +77,23 @@ def upsert_snapshot(spark: SparkSession, location: str, staged: DataFrame,
                     source_location: str | None = None) -> tuple[DataFrame, bool]:
     """Apply staged seed rows to the inventory; skip the write when there are none.
 
-    ``staged`` should be materialised (checkpointed) by the caller: it is
-    counted once, and that count both skips an empty seed and bounds the
-    broadcast of the staged rows to the inventory.  Returns the current table
-    and whether a version was written.  A null or repeated staged key fails
-    before anything is written.
+    Returns the current table and whether a version was written.  A null or
+    repeated staged key fails the write, and the previous version stays
+    current.  Ids that break the key of the written table are stored beside it.
     """
     current = read_inventory(spark, source_location or location)
-    n = staged.count()
-    if n == 0:
+    if staged.isEmpty():
         return current, False
-    strategy = "broadcast" if n <= MAX_BROADCAST_ROWS else "shuffle"
-    plan = merge_plan(current, staged, strategy=strategy)
-    write_version(apply_plan(plan, SNAPSHOT_POLICY), location)
-    return read_inventory(spark, location), True
+    path = write_version(merge_snapshot(current, staged), location)
+    written = read_inventory(spark, location)
+    write_key_report(written, location, path)
+    return written, True
+
+
+def write_key_report(table: DataFrame, location: str, version: str) -> None:
+    """Append the ids that break the key of ``table`` to ``<location>/_key_reports``."""
+    validate_inventory_keys(table).withColumn("version", F.lit(version)).write.mode("append").parquet(
+        f"{location.rstrip('/')}/_key_reports")
 
 
 def bootstrap(spark: SparkSession, location: str, workspaces: DataFrame,
@@ -101,7 +102,7 @@ def bootstrap(spark: SparkSession, location: str, workspaces: DataFrame,
     checkpoint_root(spark)
     create_inventory(spark, location)
     records, report = bootstrap_crawl(workspaces, listing_pages, run_id)
-    staged = stage_snapshot(flatten_listing(records), workspaces, run_ts).checkpoint()
+    staged = staged_rows(flatten_listing(records), workspaces, run_ts).checkpoint()
     table, written = upsert_snapshot(spark, location, staged)
     count = table.count()
     report.write.mode("append").parquet(f"{location.rstrip('/')}/_crawl_reports")
@@ -134,8 +135,7 @@ def seed_single_workspace(spark: SparkSession, source_location: str, target_loca
     staged = stage_rows(flatten_listing(records), run_ts,
                         F.lit(resolved["workspace_id"]).cast("long"),
                         F.lit(resolved["workspace_name"]).cast("string"))
-    staged = key_checked(staged).select(INVENTORY_COLUMNS).checkpoint()
-    table, _ = upsert_snapshot(spark, target_location, staged, source_location)
+    table, _ = upsert_snapshot(spark, target_location, staged.checkpoint(), source_location)
     return table
 
 

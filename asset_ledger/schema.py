@@ -13,26 +13,22 @@ from pyspark.sql import types as T
 
 # Column name, type, nullability and comment of the inventory, in table order.
 _INVENTORY_FIELDS = [
-    ("dashboard_id", T.StringType(), False, "Dashboard id (primary key, not enforced)"),
-    ("creator_user_name", T.StringType(), True, "Email or user name of the creator"),
-    ("create_time", T.TimestampType(), True, "Creation time (UTC)"),
-    ("update_time", T.TimestampType(), True, "Last modification time (UTC)"),
-    ("parent_path", T.StringType(), True, "Folder that holds the dashboard"),
-    ("lifecycle_status", T.StringType(), True, "ACTIVE or TRASHED"),
-    ("workspace_name", T.StringType(), True, "Workspace display name"),
-    ("workspace_id", T.LongType(), True, "Workspace numeric id"),
+    ("dashboard_id", T.StringType(), False, "32 hexadecimal digits naming one dashboard; repeats are reported, not refused"),
+    ("creator_user_name", T.StringType(), True, "Who made it; null if no create was seen and the listing named nobody"),
+    ("create_time", T.TimestampType(), True, "First create seen; null if the listing's time was unreadable"),
+    ("update_time", T.TimestampType(), True, "Latest create, update or trash known so far"),
+    ("parent_path", T.StringType(), True, "Path above it in the workspace tree; only a listing knows it"),
+    ("lifecycle_status", T.StringType(), True, "TRASHED once the latest event is a trash, else ACTIVE"),
+    ("workspace_name", T.StringType(), True, "Name of its workspace when the row was filled"),
+    ("workspace_id", T.LongType(), True, "Joins to the workspaces table"),
     ("workspace_environment", T.StringType(), True,
-     "Environment tier: Production, Test, SIT, Dev or Unclassified"),
-    ("is_deprecated", T.BooleanType(), True, "True for workspaces slated for decommission"),
-    ("first_seen_date", T.DateType(), True, "Date the dashboard entered the inventory"),
-    ("source", T.StringType(), True, "How the row was inserted: API_SEED or AUDIT_LOG"),
-    ("seed_timestamp", T.TimestampType(), True, "Time of the run that inserted the row"),
+     "Tier read from the workspace name, which decides the alert that reports it"),
+    ("is_deprecated", T.BooleanType(), True, "Set where the workspace name marks a system that is being retired"),
+    ("first_seen_date", T.DateType(), True, "UTC day of seed_timestamp"),
+    ("source", T.StringType(), True, "API_SEED for rows from a listing, AUDIT_LOG for rows from events"),
+    ("seed_timestamp", T.TimestampType(), True, "Start of the inserting run; the latest one of AUDIT_LOG rows is the sync's mark"),
 ]
 
-INVENTORY_TABLE_COMMENT = (
-    "Cross-workspace dashboard inventory. Seeded from the listing, maintained from the audit log."
-)
-
 INVENTORY_SCHEMA = T.StructType(
     [T.StructField(n, t, nullable, {"comment": c}) for n, t, nullable, c in _INVENTORY_FIELDS]
 )

@@ -7,11 +7,8 @@ always see the last complete write and a failed run leaves the previous one
 in place.  Writing a new version never touches the version being read, which
 is how an upsert can read and replace the same table.
 
-Versions are numbered 1, 2, 3, ... and this module never deletes one, so the
-newest is found with a logarithmic number of existence probes; when version
-1 is absent (old versions were removed, oldest first) the folder is listed.  A location may also be
-a plain parquet file or folder (for example an exported table); it is then
-read as it is, as a single version.
+A location may also be a plain parquet file or folder (for example an exported
+table), which is then read as a single version, or the name of a catalog table.
 """
 
 from __future__ import annotations
@@ -21,10 +18,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from asset_ledger.schema import INVENTORY_COLUMNS, INVENTORY_SCHEMA
+from asset_ledger.schema import INVENTORY_SCHEMA
 
 VERSION_PREFIX = "version-"
-_VERSION_RE = re.compile(r"^version-(\d{10})$")
 
 
 def _fs(spark: SparkSession, location: str):
@@ -40,52 +36,29 @@ def exists(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path))
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder rather than a file."""
+    fs, path = _fs(spark, location)
+    return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
+
+
 def versions(spark: SparkSession, location: str) -> list[tuple[int, bool]]:
     """(number, complete) of each version folder at ``location``, ascending."""
-    fs, path = _fs(spark, location)
-    if not fs.exists(path) or not fs.getFileStatus(path).isDirectory():
-        return []
+    fs, _ = _fs(spark, location)
     jvm = spark.sparkContext._jvm
-    found = []
-    for status in fs.listStatus(path):
-        m = _VERSION_RE.match(status.getPath().getName())
-        if m and status.isDirectory():
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            found.append((int(m.group(1)), bool(done)))
-    return sorted(found)
-
 
-def _has(fs, jvm, location: str, number: int, marker: str = "") -> bool:
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(version_path(location, number) + marker)))
+    def numbers(pattern: str) -> set[int]:
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{pattern}"))
+        paths = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+        return {int(n) for n in re.findall(rf"/{VERSION_PREFIX}(\d{{10}})(?=[/,}}])", paths)}
 
-
-def last_version_number(spark: SparkSession, location: str) -> int:
-    """Highest version number present at ``location`` (complete or not), 0 for none."""
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, location)
-    if not _has(fs, jvm, location, 1):
-        numbers = [n for n, _ in versions(spark, location)]
-        return numbers[-1] if numbers else 0
-    low, high = 1, 2
-    while _has(fs, jvm, location, high):
-        low, high = high, high * 2
-    while high - low > 1:
-        mid = (low + high) // 2
-        low, high = (mid, high) if _has(fs, jvm, location, mid) else (low, mid)
-    return low
+    complete = numbers(f"{VERSION_PREFIX}*/_SUCCESS")
+    return [(n, n in complete) for n in sorted(numbers(f"{VERSION_PREFIX}*"))]
 
 
 def current_version(spark: SparkSession, location: str) -> int | None:
     """Number of the latest complete version, or None."""
-    jvm = spark.sparkContext._jvm
-    fs, _ = _fs(spark, location)
-    number = last_version_number(spark, location)
-    while number > 0 and not _has(fs, jvm, location, number, "/_SUCCESS"):
-        number -= 1
-    if number == 0 or not _has(fs, jvm, location, number):
-        done = [n for n, ok in versions(spark, location) if ok]
-        return done[-1] if done else None
-    return number
+    return max((n for n, complete in versions(spark, location) if complete), default=None)
 
 
 def version_path(location: str, number: int) -> str:
@@ -107,19 +80,18 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
     """The inventory at ``location`` with the fixed 13-column schema.
 
     Reads the latest complete version of a versioned table, else the location
-    as plain parquet.  A location with nothing stored is an error.
+    as plain parquet.  A name without a slash is looked up in the catalog
+    first.  A location with nothing complete is an error.
     """
-    if not exists(spark, location):
+    if "/" not in location and spark.catalog.tableExists(location):
+        return conform(spark.table(location))
+    found = versions(spark, location)
+    complete = [n for n, done in found if done]
+    if not complete and (found or not exists(spark, location)):
         raise FileNotFoundError(f"no inventory table at {location}")
-    number = current_version(spark, location)
-    if number is not None:
-        source = version_path(location, number)
-    elif last_version_number(spark, location) > 0:
-        raise FileNotFoundError(f"no complete version of the inventory at {location}")
-    else:
-        source = location
     # Parquet resolves columns by name; the fixed schema spares footer inference.
-    return spark.read.schema(_READ_SCHEMA).parquet(source)
+    return spark.read.schema(_READ_SCHEMA).parquet(
+        version_path(location, complete[-1]) if complete else location)
 
 
 def write_version(df: DataFrame, location: str, *, columns: list[str] | None = None,
@@ -133,7 +105,7 @@ def write_version(df: DataFrame, location: str, *, columns: list[str] | None = N
     gets files of a reasonable size.
     """
     spark = df.sparkSession
-    target = version_path(location, last_version_number(spark, location) + 1)
+    target = version_path(location, max((n for n, _ in versions(spark, location)), default=0) + 1)
     out = df.select(columns) if columns is not None else conform(df)
     writer = out.write.mode("errorifexists")
     if partition_by:
@@ -143,26 +115,17 @@ def write_version(df: DataFrame, location: str, *, columns: list[str] | None = N
     return target
 
 
-def read_latest(spark: SparkSession, location: str) -> DataFrame:
-    """Latest complete version of any versioned table at ``location``."""
-    number = current_version(spark, location)
-    if number is None:
-        raise FileNotFoundError(f"no complete version at {location}")
-    return spark.read.parquet(version_path(location, number))
-
-
 def create_inventory(spark: SparkSession, location: str) -> DataFrame:
     """Create an empty inventory at ``location`` unless something is there.
 
     A new table gets the 13 columns with their comments and ``dashboard_id``
     declared not null, with no partitioning.  An existing table, versioned or
-    plain, is left exactly as it is.  Returns the table's rows after the call.
+    plain, is left exactly as it is; one whose creation was cut short gets a
+    new first version.  Returns the table's rows after the call.
     """
-    if not exists(spark, location):
+    found = versions(spark, location)
+    if not any(complete for _, complete in found) and (found or not exists(spark, location)):
         empty = spark.createDataFrame([], INVENTORY_SCHEMA)
-        empty.write.mode("errorifexists").parquet(version_path(location, 1))
+        empty.write.mode("errorifexists").parquet(
+            version_path(location, max((n for n, _ in found), default=0) + 1))
     return read_inventory(spark, location)
-
-
-def inventory_columns() -> list[str]:
-    return list(INVENTORY_COLUMNS)

@@ -32,7 +32,6 @@ from asset_ledger.schema import INVENTORY_COLUMNS, SOURCE_SEED, STATUS_ACTIVE, u
 PAGE_KEY = ["run_id", "request_host", "page_no"]
 WORKSPACE_KEY = ["run_id", "request_host"]
 BODY_SCHEMA = "struct<dashboards: array<string>, next_page_token: string>"
-MAX_ATTEMPTS = 5
 RATE_LIMITED = 429
 
 
@@ -82,25 +81,22 @@ def follow_listing_pages(listing_pages: DataFrame) -> DataFrame:
 def crawl_outcomes(pages: DataFrame) -> DataFrame:
     """Per run and host: pages reached, records, failure and its status.
 
-    A workspace fails when a reached page failed, or when its last reached
-    page asked for another page that was never recorded.  A failed
-    workspace reports zero records, matching what the crawl keeps.
+    A workspace fails when a reached page failed; it then reports zero
+    records, matching what the crawl keeps.
     """
     failing = F.col("failed")
-    unfinished = F.max_by(~F.col("final"), F.col("page_no"))
     agg = pages.groupBy(*WORKSPACE_KEY).agg(
         F.max("workspace_name").alias("workspace_name"),
         F.count(F.lit(1)).cast("int").alias("pages"),
         F.sum("records").cast("long").alias("_records"),
-        (F.max(failing.cast("int")) == 1).alias("_page_failed"),
-        unfinished.alias("_unfinished"),
+        F.max(failing).alias("failed"),
         F.max(F.when(failing, F.col("status_code"))).alias("error_status"),
     )
-    failed = F.col("_page_failed") | F.col("_unfinished")
+    failed = F.col("failed")
     return agg.select(
         *WORKSPACE_KEY, "workspace_name", "pages",
         F.when(failed, F.lit(0)).otherwise(F.col("_records")).cast("long").alias("records"),
-        failed.alias("failed"),
+        "failed",
         F.col("error_status").cast("int").alias("error_status"),
     )
 
@@ -215,17 +211,16 @@ def workspace_ids_by_host(workspaces: DataFrame) -> DataFrame:
 
 
 def key_checked(df: DataFrame, key: str = "dashboard_id") -> DataFrame:
-    """``df`` whose ``key`` column fails the job on a null or repeated value.
+    """``df``, failing every job that reads it when a key is null or repeated.
 
-    The check is a window count on the key, evaluated in the job that
-    consumes the frame, so a bad key stops the write before it commits.
+    The check is a filter on a window count, so it runs whichever columns the
+    job uses, even for a mere count.
     """
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
     bad = F.col(key).isNull() | (n > 1)
-    checked = F.when(bad, F.raise_error(F.concat(
-        F.lit("null or repeated dashboard_id: "), F.coalesce(F.col(key), F.lit("<null>"))))
-    ).otherwise(F.col(key))
-    return df.withColumn(key, checked)
+    error = F.raise_error(F.concat(F.lit(f"null or repeated {key}: "), F.coalesce(F.col(key), F.lit("<null>"))))
+    return df.withColumn("_bad", bad).where(
+        F.when(F.col("_bad"), error.cast("boolean")).otherwise(True)).drop("_bad")
 
 
 def stage_rows(flat: DataFrame, run_ts: datetime, workspace_id: Column,
@@ -248,18 +243,22 @@ def stage_rows(flat: DataFrame, run_ts: datetime, workspace_id: Column,
     )
 
 
-def stage_snapshot(flat: DataFrame, workspaces: DataFrame, run_ts: datetime) -> DataFrame:
+def staged_rows(flat: DataFrame, workspaces: DataFrame, run_ts: datetime) -> DataFrame:
     """Seed rows of flattened records: inventory schema, workspace attributes, origin, run time.
 
     The workspace name is the crawler's name on the listing rows; the id is
     that of the workspace whose normalised URL is the called host (null when
-    none); tier and flag follow the seed rules on the name.  A null or
-    repeated dashboard id fails the job.
+    none); tier and flag follow the seed rules on the name.  Keys are not
+    checked here; the upsert that takes the rows does it.
     """
     ids = workspace_ids_by_host(workspaces)
     joined = flat.join(ids, "request_host", "left")
-    staged = stage_rows(joined, run_ts, F.col("workspace_id"), F.col("workspace_name"))
-    return key_checked(staged).select(INVENTORY_COLUMNS)
+    return stage_rows(joined, run_ts, F.col("workspace_id"), F.col("workspace_name"))
+
+
+def stage_snapshot(flat: DataFrame, workspaces: DataFrame, run_ts: datetime) -> DataFrame:
+    """``staged_rows`` for use on their own: a null or repeated dashboard id fails the job."""
+    return key_checked(staged_rows(flat, workspaces, run_ts)).select(INVENTORY_COLUMNS)
 
 
 def resolve_workspace(hosts: DataFrame, workspaces: DataFrame) -> DataFrame:

@@ -52,21 +52,10 @@ def test_tier_message_tables_limit_before_the_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in p and "Partial" in p
 
 
-def test_broadcast_and_shuffle_upserts_agree_and_broadcast_skips_the_table_shuffle(spark, odd):
-    from asset_ledger.operators import merge
-    from asset_ledger.plans import daily
-    from asset_ledger.operators.audit import high_water_mark
-    from compare import spark_rows
-
-    t = Tables(spark, odd)
-    current = jobs._state(t)
-    shaped = daily.audit_source(lifecycle_events(t.audit_log), t.workspaces, jobs.SYNC_RUN_TS,
-                                high_water_mark(current))
-    plans = {s: daily.audit_plan(current, shaped, s) for s in ("shuffle", "broadcast", "auto")}
-    outs = {s: merge.apply_plan(p, merge.AUDIT_POLICY) for s, p in plans.items()}
-    assert spark_rows(outs["shuffle"]) == spark_rows(outs["broadcast"]) == spark_rows(outs["auto"])
-    assert spark_rows(merge.plan_actions(plans["shuffle"])) == \
-        spark_rows(merge.plan_actions(plans["broadcast"]))
-    p = plan(outs["broadcast"])
-    assert "Exchange hashpartitioning(t__dashboard_id" not in p
-    assert "Exchange hashpartitioning(t__dashboard_id" in plan(outs["shuffle"])
+def test_the_sync_reads_a_log_stored_by_day_from_the_mark_on(spark, scratch, sf0001):
+    from asset_ledger.plans.daily import log_from
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    Tables(spark, sf0001).audit_log.write.partitionBy("event_date").parquet(f"{scratch}/log")
+    p = plan(lifecycle_events(log_from(spark.read.parquet(f"{scratch}/log"), utc(2026, 11, 1, 5))))
+    assert "(event_date" in p.split("PartitionFilters:")[1].split("PushedFilters")[0]

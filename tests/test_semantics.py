@@ -275,8 +275,7 @@ def test_change_feed_replays_to_the_upserted_table(spark):
     ev = audit(spark, [{"action": "trashDashboard", "id": "a", "t": ts(2026, 1, 1)},
                        {"action": "createDashboard", "id": "c", "t": ts(2026, 1, 1)}])
     shaped = _sync_source(spark, ev, workspaces(spark, WS))
-    plan = merge.merge_plan(target, shaped, insert_if=F.col("create_time").isNotNull(),
-                            check_keys=False)
+    plan = merge.merge_plan(target, shaped, insert_if=F.col("create_time").isNotNull())
     feed = merge.change_feed(plan, merge.AUDIT_POLICY, RUN)
     assert sorted(r["change_type"] for r in feed.collect()) == [
         "insert", "update_postimage", "update_postimage", "update_preimage", "update_preimage"]
@@ -286,12 +285,28 @@ def test_change_feed_replays_to_the_upserted_table(spark):
         sorted(map(tuple, expected.collect()), key=str)
 
 
-def test_broadcast_upsert_rejects_bad_keys_before_writing(spark, scratch):
+@pytest.mark.parametrize("bad", [["d2", "d2"], [None]])
+def test_upserts_reject_bad_keys_and_write_nothing(spark, scratch, bad):
     target = inventory(spark, [{"dashboard_id": "d1", "source": "API_SEED"}])
-    for bad in (["d2", "d2"], [None]):
-        staged = inventory(spark, [{"dashboard_id": k} for k in bad])
-        location = f"{scratch}/b"
-        with pytest.raises(ValueError):
-            plan = merge.merge_plan(target, staged, strategy="broadcast")
-            inv.write_version(merge.apply_plan(plan, merge.SNAPSHOT_POLICY), location)
+    staged = inventory(spark, [{"dashboard_id": k, "create_time": ts(2026, 1, 1)} for k in bad])
+    for upsert in (merge.merge_snapshot, merge.merge_audit):
+        location = f"{scratch}/{upsert.__name__}"
+        with pytest.raises(Exception, match="null or repeated source key"):
+            inv.write_version(upsert(target, staged), location)
         assert inv.current_version(spark, location) is None
+
+
+def test_staged_keys_are_checked_even_by_a_count(spark):
+    rows = inventory(spark, [{"dashboard_id": "d"}, {"dashboard_id": "d"}, {"dashboard_id": None}])
+    with pytest.raises(Exception, match="null or repeated dashboard_id"):
+        listing.key_checked(rows).count()
+
+
+def test_a_crawl_that_stops_short_keeps_its_records(spark):
+    body = '{"dashboards": [{"dashboard_id": "a"}], "next_page_token": "more"}'
+    rows = pages(spark, [("https://w.x.test", 1, 1, 200, body), ("https://v.x.test", 1, 1, 200, body),
+                         ("https://v.x.test", 2, 1, 500, "{}")])
+    report = {r["request_host"]: r for r in listing.crawl_report(rows).collect()}
+    assert (report["https://w.x.test"]["failed"], report["https://w.x.test"]["records"]) == (False, 1)
+    assert (report["https://v.x.test"]["failed"], report["https://v.x.test"]["error_status"]) == (True, 500)
+    assert [r["request_host"] for r in listing.crawl_workspaces(rows).collect()] == ["https://w.x.test"]

@@ -85,8 +85,8 @@ def test_replay_inserts_each_id_once_and_keeps_seed_rows(spark, sf0001):
     assert audit_rows.where(F.to_date("seed_timestamp") != F.col("first_seen_date")).count() == 0
 
 
-def test_replay_shortcuts_match_a_naive_daily_loop(spark, scratch, odd):
-    """The tracked mark and skipped quiet days give the same table as running every day."""
+def test_replay_matches_a_naive_daily_loop(spark, scratch, odd):
+    """Following the mark from insert counts gives the same table as reading it every day."""
     from datetime import date, datetime, time, timezone
 
     from asset_ledger.plans import seed
@@ -105,7 +105,7 @@ def test_replay_shortcuts_match_a_naive_daily_loop(spark, scratch, odd):
     assert spark_rows(got) == spark_rows(inv.read_inventory(spark, slow))
 
 
-def test_version_search_agrees_with_a_full_listing(spark, scratch):
+def test_the_newest_complete_version_is_current(spark, scratch):
     location = f"{scratch}/inv"
     rows = inventory(spark, [{"dashboard_id": "a"}])
     for _ in range(11):
@@ -115,5 +115,29 @@ def test_version_search_agrees_with_a_full_listing(spark, scratch):
         inv.write_version(boom, location)
     listed = inv.versions(spark, location)
     assert [n for n, _ in listed] == list(range(1, 13)) and listed[-1] == (12, False)
-    assert inv.last_version_number(spark, location) == 12
     assert inv.current_version(spark, location) == 11
+
+
+def test_a_creation_cut_short_is_repaired(spark, scratch):
+    location = f"{scratch}/inv"
+    broken = inventory(spark, [{"dashboard_id": "a"}]).withColumn(
+        "dashboard_id", F.raise_error(F.lit("stopped mid-write")))
+    with pytest.raises(Exception):
+        inv.write_version(broken, location)
+    with pytest.raises(FileNotFoundError):
+        inv.read_inventory(spark, location)
+    assert inv.create_inventory(spark, location).count() == 0
+    assert inv.current_version(spark, location) == 2
+
+
+def test_the_inventory_is_read_by_name(spark):
+    inventory(spark, [{"dashboard_id": "a"}]).createOrReplaceTempView("inventory_by_name")
+    assert inv.read_inventory(spark, "inventory_by_name").first()["dashboard_id"] == "a"
+    with pytest.raises(FileNotFoundError):
+        inv.read_inventory(spark, "no_such_inventory")
+
+
+def test_syncs_return_the_table_they_wrote(spark, sf0001):
+    for job in (jobs.merge_audit_job, jobs.audit_only_backfill, jobs.daily_sync_restart):
+        files = job(spark, sf0001).inputFiles()
+        assert files and all("/version-" in f for f in files), job.__name__
