@@ -14,14 +14,14 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asset_ledger.operators import alerts, checks, merge, reports
+from asset_ledger.operators import alerts, checks, deliveries, history, merge, reports
 from asset_ledger.operators.audit import (
     enrich_workspace, events_since, high_water_mark, high_water_mark_frame, rollup_events,
     shape_audit_rows,
 )
-from asset_ledger.plans import daily, seed
+from asset_ledger.plans import daily, repair, seed
 from asset_ledger.schema import DEFAULT_FLOOR, utc
-from asset_ledger.session import checkpoint_root, new_location, use_utc
+from asset_ledger.session import checkpoint_root, new_location, new_table_name, use_utc
 from asset_ledger.sources import audit as audit_src
 from asset_ledger.sources import inventory as inv
 from asset_ledger.sources import listing, workspaces as ws
@@ -41,6 +41,8 @@ LOOKBACK = timedelta(hours=72)
 REPLAY_FIRST_DAY = date(2026, 6, 2)
 REPLAY_LAST_DAY = date(2027, 1, 1)
 REPLAY_TIME = (13, 0, 46)
+HISTORY_FIRST_DAY = date(2026, 6, 1)
+HISTORY_LAST_DAY = date(2026, 12, 31)
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -216,6 +218,30 @@ def daily_sync_replay(spark: SparkSession, root: str) -> DataFrame:
                                     REPLAY_TIME, work_location=location + "-work")
 
 
+def daily_run(spark: SparkSession, root: str, run_ts: datetime = SYNC_RUN_TS) -> DataFrame:
+    """Sync the stored inventory, then write and return the messages its alerts send."""
+    t = _tables(spark, root)
+    return daily.daily_run(spark, t.path(DASHBOARD_STATE), new_location(spark, "inventory-daily-run"),
+                           new_location(spark, "alert-messages"), t.audit_log, t.workspaces, t.alert_rules,
+                           t.alert_evaluations, run_ts)
+
+
+def inventory_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored changes of a new named inventory: its first seed, a re-seed and a sync."""
+    t = _tables(spark, root)
+    name = new_table_name()
+    seed.bootstrap(spark, name, t.workspaces, t.listing_pages, FIRST_CRAWL_RUN, FIRST_CRAWL_TS)
+    seed.upsert_snapshot(spark, name, _staged(t, SECOND_CRAWL_RUN, SECOND_CRAWL_TS).checkpoint(), SECOND_CRAWL_TS)
+    daily.daily_sync(spark, name, name, t.audit_log, t.workspaces, SYNC_RUN_TS, rules=t.alert_rules)
+    return inv.read_changes(spark, name)
+
+
+def repair_inventory(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return repair.repair_inventory(spark, t.path(DASHBOARD_STATE), new_location(spark, "inventory-repaired"),
+                                   t.audit_log, t.workspaces).table
+
+
 # --- alerts ---------------------------------------------------------------
 
 def new_today(spark: SparkSession, root: str, day: date = REPORT_DAY) -> DataFrame:
@@ -259,8 +285,21 @@ def alert_messages(spark: SparkSession, root: str, day: date = REPORT_DAY) -> Da
 
 
 def tier_alert_run(spark: SparkSession, root: str, day: date = REPORT_DAY) -> DataFrame:
+    """The four tier alerts of a day; the messages they send are written to their own table."""
     t = _tables(spark, root)
-    return alerts.tier_alert_run(_state(t), t.alert_rules, t.alert_evaluations, day)
+    run = alerts.tier_alert_run(_state(t), t.alert_rules, t.alert_evaluations, day)
+    daily.write_messages(run, day, new_location(spark, "alert-messages"))
+    return run
+
+
+def alert_delivery_log(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return deliveries.alert_delivery_log(t.mail_log, t.alert_evaluations)
+
+
+def missed_notifications(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return deliveries.missed_notifications(t.alert_evaluations, t.alert_rules, t.mail_log)
 
 
 def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +365,7 @@ def merge_snapshot(spark: SparkSession, root: str, run_id: int = SECOND_CRAWL_RU
     t = _tables(spark, root)
     location = new_location(spark, "inventory-merge-snapshot")
     staged = _staged(t, run_id, run_ts).checkpoint()
-    table, _ = seed.upsert_snapshot(spark, location, staged, t.path(DASHBOARD_STATE))
+    table, _ = seed.upsert_snapshot(spark, location, staged, run_ts, t.path(DASHBOARD_STATE))
     return table
 
 
@@ -337,6 +376,14 @@ def bootstrap_inventory(spark: SparkSession, root: str, run_id: int = FIRST_CRAW
     return seed.bootstrap(spark, location, t.workspaces, t.listing_pages, run_id, run_ts).table
 
 
+def crawl_and_seed(spark: SparkSession, root: str, run_id: int = SECOND_CRAWL_RUN,
+                   run_ts: datetime = SECOND_CRAWL_TS) -> DataFrame:
+    """Re-seed the stored inventory from a crawl into a table named in the catalog."""
+    t = _tables(spark, root)
+    return seed.crawl_and_seed(spark, new_table_name(), t.workspaces, t.listing_pages, run_id, run_ts,
+                               t.path(DASHBOARD_STATE)).table
+
+
 def inventory_count(spark: SparkSession, root: str, run_id: int = FIRST_CRAWL_RUN,
                     run_ts: datetime = FIRST_CRAWL_TS) -> DataFrame:
     t = _tables(spark, root)
@@ -421,6 +468,21 @@ def new_dashboards_by_day(spark: SparkSession, root: str) -> DataFrame:
     return reports.new_dashboards_by_day(audit_src.lifecycle_events(t.audit_log), t.workspaces)
 
 
+def dashboard_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.dashboard_status_history(audit_src.lifecycle_events(_tables(spark, root).audit_log))
+
+
+def active_dashboards_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.active_dashboards_daily(audit_src.lifecycle_events(t.audit_log), t.workspaces,
+                                           HISTORY_FIRST_DAY, HISTORY_LAST_DAY)
+
+
+def decommission_worklist(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.decommission_worklist(_state(t), t.audit_log)
+
+
 def workspace_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.workspace_activity_daily(_tables(spark, root).audit_log)
 

@@ -240,10 +240,14 @@ def tier_alert_run(inventory: DataFrame, rules: DataFrame, evaluations: DataFram
         "body")
 
 
-def alert_outbox(run: DataFrame) -> DataFrame:
-    """One message row per notifying alert and recipient; none on recovery to OK."""
+def alert_outbox(run: DataFrame, day: date) -> DataFrame:
+    """One message row per notifying alert and distinct address; none on recovery to OK.
+
+    A null or empty address gets no message.
+    """
     return run.where("notify").select(
-        "alert_name", F.explode("recipients").alias("recipient"), "subject", "body")
+        "alert_name", F.lit(day).alias("day"), F.explode("recipients").alias("recipient"), "status",
+        "subject", "body").where("recipient <> ''")
 
 
 def alert_notifications(evaluations: DataFrame, rules: DataFrame) -> DataFrame:

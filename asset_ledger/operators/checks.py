@@ -17,7 +17,7 @@ from asset_ledger.operators.audit import action_rank
 from asset_ledger.schema import (
     ACTION_CREATE, ACTION_TRASH, ACTION_UPDATE, LIFECYCLE_ACTIONS, WORKSPACE_RUNNING,
 )
-from asset_ledger.sources.audit import audit_events
+from asset_ledger.sources.audit import audit_events, lifecycle_events
 
 
 def validate_inventory_keys(inventory: DataFrame) -> DataFrame:
@@ -36,29 +36,29 @@ def audit_quarantine(audit_log: DataFrame, workspaces: DataFrame,
     Reasons in order: missing_id, unknown_workspace (0 included),
     workspace_not_running, no_create (an update or trash of an id with no
     create anywhere in the log and no inventory row).  Copies of an event
-    count once.
+    count once.  Only ids are looked up, each once; then the rows of the few
+    ids without a create are picked out, so rows without an id never meet in
+    one task.
     """
     rows = audit_log.where(F.col("action_name").isin(LIFECYCLE_ACTIONS))
     rows = audit_events(rows.dropDuplicates(["event_date", "event_id"]))
     ws = workspaces.select(workspace_id_long("workspace_id").alias("workspace_id"),
                            F.col("status").alias("_ws_status"))
-    created = audit_events(audit_log.where(F.col("action_name") == ACTION_CREATE)) \
-        .where(F.col("dashboard_id").isNotNull()) \
-        .select("dashboard_id").distinct().withColumn("_created", F.lit(True))
-    stored = inventory.select("dashboard_id").where(F.col("dashboard_id").isNotNull()) \
-        .distinct().withColumn("_stored", F.lit(True))
-    joined = rows.join(ws, "workspace_id", "left") \
-        .join(created, "dashboard_id", "left").join(stored, "dashboard_id", "left")
-    no_create = F.col("action_name").isin(ACTION_UPDATE, ACTION_TRASH) \
-        & F.col("_created").isNull() & F.col("_stored").isNull()
     reason = (
         F.when(F.col("dashboard_id").isNull(), F.lit("missing_id"))
         .when(F.col("_ws_status").isNull(), F.lit("unknown_workspace"))
         .when(F.col("_ws_status") != WORKSPACE_RUNNING, F.lit("workspace_not_running"))
-        .when(no_create, F.lit("no_create"))
     )
-    return joined.select("event_id", "dashboard_id", "action_name", "workspace_id",
-                         "event_time", reason.alias("reason")).where(F.col("reason").isNotNull())
+    judged = rows.join(ws, "workspace_id", "left").select(
+        "event_id", "dashboard_id", "action_name", "workspace_id", "event_time", reason.alias("reason"))
+    lifecycle = lifecycle_events(audit_log)
+    created = lifecycle.where(F.col("action_name") == ACTION_CREATE).select("dashboard_id")
+    changes = F.col("action_name").isin(ACTION_UPDATE, ACTION_TRASH)
+    orphans = lifecycle.where(changes).select("dashboard_id").distinct().join(
+        created.union(inventory.select("dashboard_id")).distinct(), "dashboard_id", "left_anti")
+    no_create = judged.where(F.col("reason").isNull() & changes).join(orphans, "dashboard_id", "left_semi").select(
+        "event_id", "dashboard_id", "action_name", "workspace_id", "event_time", F.lit("no_create").alias("reason"))
+    return judged.where(F.col("reason").isNotNull()).union(no_create)
 
 
 def mixed_workspace_rows(inventory: DataFrame, workspaces: DataFrame) -> DataFrame:

@@ -161,7 +161,9 @@ def change_feed(plan: DataFrame, policy: dict[str, str], commit_ts: datetime) ->
     inserted = image([_s(c) for c in INVENTORY_COLUMNS], "insert")
     images = (f"explode(CASE WHEN action = '{UPDATE}' THEN array({before}, {after}) "
               f"ELSE array({inserted}) END) AS c")
-    changed = plan.where(F.col("action").isin(UPDATE, INSERT)).selectExpr(images)
+    # Only rows with a source take part, so the join need not carry the others.
+    changed = plan.where(F.col(_s(KEY)).isNotNull() & F.col("action").isin(UPDATE, INSERT)) \
+        .selectExpr(images)
     return changed.select("c.*", F.lit(commit_ts).alias("commit_ts"))
 
 

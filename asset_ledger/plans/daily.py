@@ -18,17 +18,17 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asset_ledger.operators.alerts import count_new_by_tier, run_summary
+from asset_ledger.operators.alerts import (
+    alert_outbox, count_new_by_tier, run_summary, tier_alert_run,
+)
 from asset_ledger.operators.audit import (
     enrich_workspace, events_since, high_water_mark, rollup_events, shape_audit_rows,
 )
-from asset_ledger.operators.checks import validate_inventory_keys
-from asset_ledger.operators.merge import (
-    AUDIT_POLICY, merge_plan, metrics_from_observation, observed_apply,
-)
+from asset_ledger.operators.merge import AUDIT_POLICY, merge_plan
+from asset_ledger.plans.upsert import write_key_report, write_upsert
 from asset_ledger.schema import DEFAULT_FLOOR, utc_date
 from asset_ledger.sources.audit import lifecycle_events
-from asset_ledger.sources.inventory import read_inventory, write_version
+from asset_ledger.sources.inventory import folder, read_inventory, write_version
 from asset_ledger.sources.workspaces import running_workspace_dimension
 
 
@@ -74,8 +74,8 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
                rules: DataFrame | None = None, floor: datetime = DEFAULT_FLOOR,
                lookback: timedelta = timedelta(0), until: datetime | None = None,
                events: DataFrame | None = None, report: bool = True,
-               mark: datetime | None = None,
-               dimension: DataFrame | None = None) -> SyncResult:
+               mark: datetime | None = None, dimension: DataFrame | None = None,
+               with_changes: bool = True) -> SyncResult:
     """Run one sync from the inventory at ``source_location`` into ``target_location``.
 
     In production both locations are the same table.  ``lookback`` re-reads a
@@ -84,21 +84,21 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
     pre-selected lifecycle events (a replay reads them once for all days).
     With ``report`` the merge counts, per-tier counts for the UTC date of
     ``run_ts``, the summary string and the key check of the written table
-    are returned as well.
+    are returned as well.  ``with_changes`` stores the write's change feed.
     """
     current = read_inventory(spark, source_location)
     if mark is None:
         mark = high_water_mark(current, floor)
     lifecycle = events if events is not None else lifecycle_events(log_from(audit_log, mark - lookback))
     shaped = audit_source(lifecycle, workspaces, run_ts, mark, lookback, until, dimension)
-    plan = audit_plan(current, shaped)
-    table, obs = observed_apply(plan, AUDIT_POLICY)
-    path = write_version(table, target_location)
+    if with_changes:
+        shaped = shaped.checkpoint()  # read by the change feed and by the table
+    path, metrics = write_upsert(audit_plan(current, shaped), AUDIT_POLICY, target_location, run_ts,
+                                 with_changes)
     written = read_inventory(spark, target_location)
-    result = SyncResult(version_path=path, table=written, mark=mark,
-                        metrics=metrics_from_observation(obs))
+    result = SyncResult(version_path=path, table=written, mark=mark, metrics=metrics)
     if report:
-        result.key_report = validate_inventory_keys(written)
+        result.key_report = write_key_report(spark, written, target_location, path)
         if rules is not None:
             result.counts = count_new_by_tier(written, rules, utc_date(run_ts))
             result.summary = run_summary(result.counts).first()["summary"]
@@ -106,6 +106,25 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
     return result
 
 
+def write_messages(run: DataFrame, day: date, location: str) -> DataFrame:
+    """Write the messages that an alert run sends for ``day`` and return them as stored.
+
+    Each day has its own folder under ``location``; running a day again replaces its messages.
+    """
+    messages = alert_outbox(run, day)
+    return run.sparkSession.read.parquet(write_version(
+        messages, f"{location.rstrip('/')}/{day.isoformat()}", columns=messages.columns))
+
+
+def daily_run(spark: SparkSession, source_location: str, target_location: str, messages_location: str,
+              audit_log: DataFrame, workspaces: DataFrame, rules: DataFrame, evaluations: DataFrame,
+              run_ts: datetime) -> DataFrame:
+    """Sync the inventory, evaluate the alerts on the table just written, and write their messages."""
+    synced = daily_sync(spark, source_location, target_location, audit_log, workspaces, run_ts, rules=rules)
+    day = utc_date(run_ts)
+    return write_messages(tier_alert_run(synced.table, rules, evaluations, day), day, messages_location)
+
+
 RUN_REPORT_SCHEMA = (
     "run_ts timestamp, mark timestamp, version string, num_affected_rows bigint, "
     "num_updated_rows bigint, num_deleted_rows bigint, num_inserted_rows bigint, "
@@ -125,12 +144,12 @@ def write_run_report(spark: SparkSession, location: str, version: str, result: S
     row = (run_ts, result.mark, version, m.get("num_affected_rows"), m.get("num_updated_rows"),
            m.get("num_deleted_rows"), m.get("num_inserted_rows"), result.summary, bad)
     spark.createDataFrame([row], RUN_REPORT_SCHEMA).write.mode("append").parquet(
-        f"{location.rstrip('/')}/_reports")
+        f"{folder(spark, location)}/_reports")
 
 
 def read_run_reports(spark: SparkSession, location: str) -> DataFrame:
     """Every run report appended next to the table at ``location``."""
-    return spark.read.schema(RUN_REPORT_SCHEMA).parquet(f"{location.rstrip('/')}/_reports")
+    return spark.read.schema(RUN_REPORT_SCHEMA).parquet(f"{folder(spark, location)}/_reports")
 
 
 def replay_days(first: date, last: date) -> list[date]:
@@ -164,7 +183,7 @@ def replay_daily_syncs(spark: SparkSession, location: str, audit_log: DataFrame,
     for run_ts in runs:
         result = daily_sync(spark, location, location, audit_log, workspaces, run_ts,
                             floor=floor, until=run_ts, events=events, report=False, mark=mark,
-                            dimension=dimension)
+                            dimension=dimension, with_changes=False)
         if result.metrics["num_inserted_rows"] > 0:
             mark = run_ts
     return read_inventory(spark, location)

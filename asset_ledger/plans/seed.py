@@ -18,10 +18,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asset_ledger.operators.checks import validate_inventory_keys
-from asset_ledger.operators.merge import merge_snapshot
+from asset_ledger.operators.merge import SNAPSHOT_POLICY, merge_plan
+from asset_ledger.plans.upsert import write_key_report, write_upsert
 from asset_ledger.session import checkpoint_root
-from asset_ledger.sources.inventory import create_inventory, read_inventory, write_version
+from asset_ledger.sources.inventory import create_inventory, folder, read_inventory
 from asset_ledger.sources.listing import (
     WORKSPACE_KEY, crawl_outcomes, crawl_workspaces, flatten_listing, follow_listing_pages,
     resolve_workspace, stage_rows, staged_rows,
@@ -73,27 +73,30 @@ def bootstrap_crawl(workspaces: DataFrame, listing_pages: DataFrame,
     return records, report
 
 
-def upsert_snapshot(spark: SparkSession, location: str, staged: DataFrame,
+def upsert_snapshot(spark: SparkSession, location: str, staged: DataFrame, run_ts: datetime,
                     source_location: str | None = None) -> tuple[DataFrame, bool]:
     """Apply staged seed rows to the inventory; skip the write when there are none.
 
     Returns the current table and whether a version was written.  A null or
     repeated staged key fails the write, and the previous version stays
-    current.  Ids that break the key of the written table are stored beside it.
+    current.  The row changes and the ids that break the key of the written
+    table are stored beside it.
     """
     current = read_inventory(spark, source_location or location)
     if staged.isEmpty():
         return current, False
-    path = write_version(merge_snapshot(current, staged), location)
+    path, _ = write_upsert(merge_plan(current, staged), SNAPSHOT_POLICY, location, run_ts)
     written = read_inventory(spark, location)
-    write_key_report(written, location, path)
+    write_key_report(spark, written, location, path)
     return written, True
 
 
-def write_key_report(table: DataFrame, location: str, version: str) -> None:
-    """Append the ids that break the key of ``table`` to ``<location>/_key_reports``."""
-    validate_inventory_keys(table).withColumn("version", F.lit(version)).write.mode("append").parquet(
-        f"{location.rstrip('/')}/_key_reports")
+def _seed(spark: SparkSession, location: str, staged: DataFrame, report: DataFrame, run_ts: datetime,
+          source_location: str | None = None) -> SeedResult:
+    """Record the crawl's outcome for each workspace, failures included, then upsert its rows."""
+    report.write.mode("append").parquet(f"{folder(spark, location)}/_crawl_reports")
+    table, written = upsert_snapshot(spark, location, staged.checkpoint(), run_ts, source_location)
+    return SeedResult(table=table, report=report, row_count=table.count(), written=written)
 
 
 def bootstrap(spark: SparkSession, location: str, workspaces: DataFrame,
@@ -102,11 +105,27 @@ def bootstrap(spark: SparkSession, location: str, workspaces: DataFrame,
     checkpoint_root(spark)
     create_inventory(spark, location)
     records, report = bootstrap_crawl(workspaces, listing_pages, run_id)
-    staged = staged_rows(flatten_listing(records), workspaces, run_ts).checkpoint()
-    table, written = upsert_snapshot(spark, location, staged)
-    count = table.count()
-    report.write.mode("append").parquet(f"{location.rstrip('/')}/_crawl_reports")
-    return SeedResult(table=table, report=report, row_count=count, written=written)
+    return _seed(spark, location, staged_rows(flatten_listing(records), workspaces, run_ts), report, run_ts)
+
+
+def crawl_and_seed(spark: SparkSession, location: str, workspaces: DataFrame, listing_pages: DataFrame,
+                   run_id: int, run_ts: datetime, source_location: str | None = None) -> SeedResult:
+    """Seed the inventory from a crawl, filing each record under the workspace that was crawled.
+
+    ``listing_pages`` holds the answers of run ``run_id``: recorded ones, or those
+    that :func:`asset_ledger.sources.live.crawl_to_table` has just fetched.  Unlike
+    :func:`bootstrap`, a row's workspace name and id come from the crawled workspace
+    itself, not from the listing.  ``source_location`` may name another table to
+    start from.  The inventory is created when absent.
+    """
+    checkpoint_root(spark)
+    create_inventory(spark, location)
+    records, report = bootstrap_crawl(workspaces, listing_pages, run_id)
+    own = crawl_targets(workspaces).select("request_host", F.col("workspace_id").alias("_id"),
+                                           F.col("workspace_name").alias("_name"))
+    staged = stage_rows(flatten_listing(records).join(own, "request_host"), run_ts,
+                        F.col("_id"), F.col("_name"))
+    return _seed(spark, location, staged, report, run_ts, source_location)
 
 
 class CrawlFailed(RuntimeError):
@@ -135,7 +154,7 @@ def seed_single_workspace(spark: SparkSession, source_location: str, target_loca
     staged = stage_rows(flatten_listing(records), run_ts,
                         F.lit(resolved["workspace_id"]).cast("long"),
                         F.lit(resolved["workspace_name"]).cast("string"))
-    table, _ = upsert_snapshot(spark, target_location, staged.checkpoint(), source_location)
+    table, _ = upsert_snapshot(spark, target_location, staged.checkpoint(), run_ts, source_location)
     return table
 
 

@@ -33,6 +33,7 @@ INVENTORY_SCHEMA = T.StructType(
     [T.StructField(n, t, nullable, {"comment": c}) for n, t, nullable, c in _INVENTORY_FIELDS]
 )
 INVENTORY_COLUMNS = [f.name for f in INVENTORY_SCHEMA.fields]
+INVENTORY_COMMENT = "Every known dashboard with its latest state, kept by listing seeds and the audit sync"
 
 # Values of the `source` column.
 SOURCE_SEED = "API_SEED"

@@ -45,6 +45,11 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/asset-ledger/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_table_name(prefix: str = "inventory") -> str:
+    """A catalog name no earlier run has used."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def local_session(app: str = "asset-ledger", cores: int = 8, shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """A local session with the settings the jobs expect (tests, benchmarks)."""

@@ -9,6 +9,10 @@ is how an upsert can read and replace the same table.
 
 A location may also be a plain parquet file or folder (for example an exported
 table), which is then read as a single version, or the name of a catalog table.
+A named table points at its newest version: a write moves it there once it is complete.
+
+The row changes of a write are stored as ``_changes/version-NNNNNNNNNN`` beside the
+versions, before the version itself, and count once the version is complete.
 """
 
 from __future__ import annotations
@@ -16,9 +20,11 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from asset_ledger.schema import INVENTORY_SCHEMA
+from asset_ledger.schema import INVENTORY_COMMENT, INVENTORY_SCHEMA
+from asset_ledger.session import new_location
 
 VERSION_PREFIX = "version-"
 
@@ -42,6 +48,23 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return bool(fs.exists(path) and fs.getFileStatus(path).isDirectory())
 
 
+def is_named(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is the name of a table in the catalog rather than a path."""
+    return "/" not in location and spark.catalog.tableExists(location)
+
+
+def folder(spark: SparkSession, location: str) -> str:
+    """The folder with the versions of the table at ``location``, a path or a catalog name."""
+    if not is_named(spark, location):
+        return location.rstrip("/")
+    stored = spark.sql(f"DESCRIBE TABLE EXTENDED {location}").where("col_name = 'Location'").first()
+    if stored is None:
+        raise ValueError(f"{location} is a view and can't be written")
+    path = stored["data_type"].rstrip("/")
+    parent, _, last = path.rpartition("/")
+    return parent if last.startswith(VERSION_PREFIX) else f"{path}-versions"
+
+
 def versions(spark: SparkSession, location: str) -> list[tuple[int, bool]]:
     """(number, complete) of each version folder at ``location``, ascending."""
     fs, _ = _fs(spark, location)
@@ -83,7 +106,7 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
     as plain parquet.  A name without a slash is looked up in the catalog
     first.  A location with nothing complete is an error.
     """
-    if "/" not in location and spark.catalog.tableExists(location):
+    if is_named(spark, location):
         return conform(spark.table(location))
     found = versions(spark, location)
     complete = [n for n, done in found if done]
@@ -94,38 +117,74 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
         version_path(location, complete[-1]) if complete else location)
 
 
+def _changes_folder(base: str) -> str:
+    return f"{base}/_changes"
+
+
 def write_version(df: DataFrame, location: str, *, columns: list[str] | None = None,
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, changes: DataFrame | None = None) -> str:
     """Write ``df`` as the next version at ``location`` and return its folder.
 
     The version number follows every folder present, complete or not, so a
     failed write is never reused or removed.  Inventory frames are conformed
     to the fixed schema; other tables pass ``columns`` to keep their own, and
     may be partitioned (``partition_by``), rebalanced so each partition value
-    gets files of a reasonable size.
+    gets files of a reasonable size.  ``changes``, the write's change feed, is
+    stored with the version number as ``commit_version``.
     """
     spark = df.sparkSession
-    target = version_path(location, max((n for n, _ in versions(spark, location)), default=0) + 1)
+    base = folder(spark, location)
+    taken = versions(spark, base) + versions(spark, _changes_folder(base))
+    number = max((n for n, _ in taken), default=0) + 1
+    target = version_path(base, number)
+    if changes is not None:
+        changes.withColumn("commit_version", F.lit(number).cast("long")).write.mode("errorifexists") \
+            .parquet(version_path(_changes_folder(base), number))
     out = df.select(columns) if columns is not None else conform(df)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = out.hint("rebalance", *partition_by).write.mode("errorifexists") \
             .partitionBy(*partition_by)
     writer.parquet(target)
+    if is_named(spark, location):
+        spark.sql(f"ALTER TABLE {location} SET LOCATION '{target}'")
     return target
 
 
+def read_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The stored row changes of every complete write to the inventory at ``location``.
+
+    Columns: the 13 inventory columns, ``change_type``, ``commit_version`` and ``commit_ts``.
+    """
+    base = folder(spark, location)
+    written = {n for n, complete in versions(spark, base) if complete}
+    schema = T.StructType([*_READ_SCHEMA.fields, T.StructField("change_type", T.StringType()),
+                           T.StructField("commit_version", T.LongType()),
+                           T.StructField("commit_ts", T.TimestampType())])
+    paths = [version_path(_changes_folder(base), n)
+             for n, complete in versions(spark, _changes_folder(base)) if complete and n in written]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def create_inventory(spark: SparkSession, location: str) -> DataFrame:
     """Create an empty inventory at ``location`` unless something is there.
 
     A new table gets the 13 columns with their comments and ``dashboard_id``
-    declared not null, with no partitioning.  An existing table, versioned or
+    declared not null, with no partitioning.  A location without a slash
+    names a catalog table, which also gets a table comment; its files go to a
+    new folder under ``spark.checkpoint.dir``.  An existing table, versioned or
     plain, is left exactly as it is; one whose creation was cut short gets a
     new first version.  Returns the table's rows after the call.
     """
-    found = versions(spark, location)
-    if not any(complete for _, complete in found) and (found or not exists(spark, location)):
-        empty = spark.createDataFrame([], INVENTORY_SCHEMA)
-        empty.write.mode("errorifexists").parquet(
-            version_path(location, max((n for n, _ in found), default=0) + 1))
+    named = "/" not in location
+    if named and is_named(spark, location):
+        return read_inventory(spark, location)
+    base = new_location(spark, location) if named else location
+    found = versions(spark, base)
+    if not any(complete for _, complete in found) and (found or not exists(spark, base)):
+        first = version_path(base, max((n for n, _ in found), default=-1) + 1)
+        spark.createDataFrame([], INVENTORY_SCHEMA).write.mode("errorifexists").parquet(first)
+        if named:
+            spark.catalog.createTable(location, path=first, source="parquet", schema=INVENTORY_SCHEMA,
+                                      description=INVENTORY_COMMENT)
     return read_inventory(spark, location)

@@ -1,8 +1,8 @@
 """Named input tables stored as parquet under one folder.
 
 A folder holds one ``<name>.parquet`` per table: ``workspaces``,
-``audit_log``, ``listing_pages``, ``dashboard_state``, ``alert_rules`` and
-``alert_evaluations``.  Readers never infer anything beyond the file schema;
+``audit_log``, ``listing_pages``, ``dashboard_state``, ``alert_rules``,
+``alert_evaluations`` and ``mail_log``.  Readers never infer anything beyond the file schema;
 column pruning and filters reach the parquet scan.
 """
 
