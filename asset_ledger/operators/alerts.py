@@ -206,8 +206,9 @@ def alert_messages(inventory: DataFrame, rules: DataFrame, day: date,
         "@ALERT_CONDITION": F.lit(ALERT_CONDITION),
         "@ALERT_THRESHOLD": F.col("threshold"),
         "@ALERT_URL": F.col("url"),
-        "@QUERY_RESULT_TABLE": table,
     })
+    # The table comes last, so that placeholders in dashboard names stay as they are.
+    body = F.replace(body, F.lit("@QUERY_RESULT_TABLE"), table)
     return joined.select("alert_name", "status", "n_rows", subject.alias("subject"),
                          body.alias("body"), "tier", "policy", "subscribers")
 

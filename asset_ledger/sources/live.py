@@ -28,6 +28,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -48,6 +49,8 @@ PAGE_SCHEMA = (
     "body string, fetched_at timestamp"
 )
 RATE_LIMITED = 429
+# Responses a task holds before it passes them on.
+PAGES_HELD = 20
 
 
 def _wait_seconds(retry_after: str | None, attempt: int) -> float:
@@ -119,14 +122,12 @@ def crawl_live(targets: DataFrame, fetch: Fetch, run_id: int, page_size: int = 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for host, name in zip(batch["request_host"], batch["workspace_name"]):
                 if host is None:
                     continue
-                rows.extend(crawl_workspace(host, name, run_id, fetch, page_size,
-                                            max_attempts, sleep))
-            if rows:
-                yield pd.DataFrame(rows, columns=PAGE_COLUMNS)
+                pages = crawl_workspace(host, name, run_id, fetch, page_size, max_attempts, sleep)
+                while rows := list(islice(pages, PAGES_HELD)):
+                    yield pd.DataFrame(rows, columns=PAGE_COLUMNS)
 
     return spread.mapInPandas(run, PAGE_SCHEMA)
 

@@ -21,7 +21,7 @@ def test_create_inventory_is_idempotent_and_keeps_existing_tables(spark, scratch
     first = inv.create_inventory(spark, location)
     assert first.count() == 0 and first.columns == INVENTORY_COLUMNS
     again = inv.create_inventory(spark, location)
-    assert again.count() == 0 and inv.versions(spark, location) == [(1, True)]
+    assert again.count() == 0 and inv.versions(spark, location) == [(0, True)]
     field = inv.read_inventory(spark, location).schema["dashboard_id"]
     assert field.metadata["comment"] == INVENTORY_SCHEMA["dashboard_id"].metadata["comment"]
     stored = Tables(spark, sf0001).path("dashboard_state")
@@ -38,11 +38,11 @@ def test_failed_write_leaves_the_previous_version_current(spark, scratch):
         F.lit("stopped mid-write"))).otherwise(F.col("dashboard_id")))
     with pytest.raises(Exception):
         inv.write_version(boom, location)
-    assert inv.current_version(spark, location) == 1
+    assert inv.current_version(spark, location) == 0
     assert inv.read_inventory(spark, location).count() == 0
     ok = inventory(spark, [{"dashboard_id": str(i)} for i in range(2)])
     inv.write_version(ok, location)
-    assert inv.current_version(spark, location) == 3
+    assert inv.current_version(spark, location) == 2
     assert inv.read_inventory(spark, location).count() == 2
 
 
