@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 
 import asset_ledger
 
+# Texts vary from a few bytes to megabytes, so batches for Python are cut by bytes, not only by rows.
+BATCH_BYTES = 8 << 20
+_BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def ready_workers(spark: SparkSession) -> None:
     """Let Python workers import this package.
@@ -25,6 +29,11 @@ def ready_workers(spark: SparkSession) -> None:
 
 
 def map_arrow(df: DataFrame, function: Callable, schema: StructType) -> DataFrame:
-    """``df.mapInArrow`` with this package importable in the workers."""
+    """``df.mapInArrow`` with this package importable in the workers.
+
+    Batches hold about ``BATCH_BYTES``, unless the session sets another limit.
+    """
     ready_workers(df.sparkSession)
+    if df.sparkSession.conf.get(_BATCH_BYTES_CONF, None) is None:
+        df.sparkSession.conf.set(_BATCH_BYTES_CONF, str(BATCH_BYTES))
     return df.mapInArrow(function, schema)

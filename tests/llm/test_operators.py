@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from asset_ledger.llm import (
     exact_dedup, language_id, near_dedup, packing, pii_surrogates, quality, secret_scan, source_mixing,
-    url_filter, vector_dedup, words,
+    url_filter, vector_dedup, words, workers,
 )
 from asset_ledger.llm.components import connected_components
 
@@ -276,3 +276,13 @@ def test_word_hashes_tell_words_apart():
     assert np.diff(ranges).tolist() == [3, 3, 0, 0, 2, 2]
     assert hashes[:3].tolist() == hashes[3:6].tolist() and len(set(hashes.tolist())) == 6
     assert zlib.crc32(hashes.tobytes()) == zlib.crc32(words.word_hashes(data, starts).tobytes())
+
+
+def test_batches_for_python_are_cut_by_bytes(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    rows = spark.range(0, 600, 1, 1).select(F.repeat(F.lit("long text "), 10_000).alias("text"))
+    got = [r["bytes"] for r in workers.map_arrow(rows, sizes, "bytes long").collect()]
+    assert sum(got) > 59_000_000 and max(got) < 2 * workers.BATCH_BYTES
