@@ -46,11 +46,10 @@ def lifecycle_events(audit_log: DataFrame) -> DataFrame:
 
 
 def dedupe_audit_log(audit_log: DataFrame) -> DataFrame:
-    """One row per event id.
+    """One row per event id, laid out by day.
 
-    Copies of an event are identical rows, and a copy always shares the
-    event's date, so the shuffle key includes ``event_date``: a day's copies
-    meet in one task while the work spreads over the days.  Partial
-    de-duplication before the shuffle drops copies inside each input split.
+    Copies of an event are identical rows and share its date.  One shuffle deals
+    the log into ranges of (``event_date``, ``event_id``) of similar size: copies meet in
+    one task, a busy day spans several, and a table written by day gets few files.
     """
-    return audit_log.dropDuplicates(["event_date", "event_id"])
+    return audit_log.repartitionByRange("event_date", "event_id").dropDuplicates(["event_date", "event_id"])

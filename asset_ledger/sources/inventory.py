@@ -128,9 +128,9 @@ def write_version(df: DataFrame, location: str, *, columns: list[str] | None = N
     The version number follows every folder present, complete or not, so a
     failed write is never reused or removed.  Inventory frames are conformed
     to the fixed schema; other tables pass ``columns`` to keep their own, and
-    may be partitioned (``partition_by``), rebalanced so each partition value
-    gets files of a reasonable size.  ``changes``, the write's change feed, is
-    stored with the version number as ``commit_version``.
+    may be partitioned (``partition_by``) if few tasks hold rows of the same value.
+    ``changes``, the write's change feed, is stored with the version number as
+    ``commit_version``.
     """
     spark = df.sparkSession
     base = folder(spark, location)
@@ -141,11 +141,7 @@ def write_version(df: DataFrame, location: str, *, columns: list[str] | None = N
         changes.withColumn("commit_version", F.lit(number).cast("long")).write.mode("errorifexists") \
             .parquet(version_path(_changes_folder(base), number))
     out = df.select(columns) if columns is not None else conform(df)
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = out.hint("rebalance", *partition_by).write.mode("errorifexists") \
-            .partitionBy(*partition_by)
-    writer.parquet(target)
+    out.write.mode("errorifexists").partitionBy(*partition_by or []).parquet(target)
     if is_named(spark, location):
         spark.sql(f"ALTER TABLE {location} SET LOCATION '{target}'")
     return target

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from asset_ledger import jobs
 from asset_ledger.operators.audit import events_since
-from asset_ledger.sources.audit import lifecycle_events
+from asset_ledger.sources.audit import dedupe_audit_log, lifecycle_events
 from asset_ledger.sources.tables import Tables
 from asset_ledger.schema import utc
 
@@ -13,9 +13,6 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-
-
-
 def test_time_bound_and_actions_reach_the_audit_scan(spark, sf0001):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     log = Tables(spark, sf0001).audit_log
@@ -59,3 +56,8 @@ def test_the_sync_reads_a_log_stored_by_day_from_the_mark_on(spark, scratch, sf0
     Tables(spark, sf0001).audit_log.write.partitionBy("event_date").parquet(f"{scratch}/log")
     p = plan(lifecycle_events(log_from(spark.read.parquet(f"{scratch}/log"), utc(2026, 11, 1, 5))))
     assert "(event_date" in p.split("PartitionFilters:")[1].split("PushedFilters")[0]
+
+
+def test_the_log_is_shuffled_once_to_drop_copies_and_lie_by_day(spark, sf0001):
+    p = plan(dedupe_audit_log(Tables(spark, sf0001).audit_log))
+    assert p.count("Exchange") == 1 and "Exchange rangepartitioning(event_date" in p
