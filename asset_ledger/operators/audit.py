@@ -99,28 +99,32 @@ def enrich_workspace(rollup: DataFrame, running_dimension: DataFrame) -> DataFra
 
     A miss (unknown, stopped or account-level workspace) leaves all three
     null; a null tier is not ``Unclassified``.  Workspace ids are unique in the
-    dimension, so the left join neither repeats nor loses a rollup row.
+    dimension, so the left join neither repeats nor loses a rollup row.  Further
+    columns of the rollup come last.
     """
     return rollup.join(running_dimension, "workspace_id", "left").select(
-        *ROLLUP_COLUMNS, "workspace_name", "workspace_environment", "is_deprecated"
+        *ROLLUP_COLUMNS, "workspace_name", "workspace_environment", "is_deprecated",
+        *[c for c in rollup.columns if c not in ROLLUP_COLUMNS]
     )
 
 
-def shape_audit_rows(enriched: DataFrame, run_ts: datetime) -> DataFrame:
+def shape_audit_rows(enriched: DataFrame, run_ts: datetime | Column) -> DataFrame:
     """Inventory-shaped rows from enriched rollups.
 
     Status is TRASHED when the last action is a trash, else ACTIVE; the path
     is null; first_seen_date is the UTC date of ``run_ts``, source AUDIT_LOG,
-    and seed_timestamp is ``run_ts`` only when a create was seen.
+    and seed_timestamp is ``run_ts`` only when a create was seen.  ``run_ts`` may
+    be a column, if rows were first seen by different runs.
     """
     run = F.lit(run_ts)
+    day = F.to_date(run) if isinstance(run_ts, Column) else F.lit(utc_date(run_ts))
     return enriched.select(
         "dashboard_id", "creator_user_name", "create_time", "update_time",
         F.lit(None).cast("string").alias("parent_path"),
         F.when(F.col("last_action") == ACTION_TRASH, F.lit(STATUS_TRASHED))
         .otherwise(F.lit(STATUS_ACTIVE)).alias("lifecycle_status"),
         "workspace_name", "workspace_id", "workspace_environment", "is_deprecated",
-        F.lit(utc_date(run_ts)).alias("first_seen_date"),
+        day.alias("first_seen_date"),
         F.lit(SOURCE_AUDIT).alias("source"),
         F.when(F.col("create_time").isNotNull(), run).otherwise(
             F.lit(None).cast("timestamp")).alias("seed_timestamp"),
