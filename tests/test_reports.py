@@ -10,6 +10,7 @@ from asset_ledger.operators import checks, reports
 from asset_ledger.plans import seed
 from asset_ledger.sources import inventory as inv
 from asset_ledger.sources.audit import lifecycle_events
+from asset_ledger.sources.workspaces import classifier_disagreement
 from builders import audit, inventory, pages, ts, workspaces
 
 CREATE, UPDATE, TRASH, VIEW = "createDashboard", "updateDashboard", "trashDashboard", "getDashboard"
@@ -106,3 +107,31 @@ def test_one_workspace_is_seeded_or_nothing_is_written(spark, scratch):
         with pytest.raises(seed.CrawlFailed):
             seed.seed_single_workspace(spark, source, f"{scratch}/failed", ws, crawl, host, 1, run)
     assert not inv.exists(spark, f"{scratch}/failed")
+
+
+def test_new_ids_without_a_create_are_discarded(spark):
+    t = ts(2026, 7, 1)
+    log = events(spark, (UPDATE, "lost", t), (TRASH, "lost", t), (UPDATE, "lost", ts(2026, 6, 30)),
+                 (UPDATE, "made", t), (CREATE, "made", t), (UPDATE, "stored", t))
+    got = checks.discarded_audit_keys(lifecycle_events(log), inventory(spark, [{"dashboard_id": "stored"}]))
+    assert found(got.selectExpr("dashboard_id", "n_events", "first_event < last_event", "last_action")) == [
+        ("lost", 3, True, TRASH)]
+
+
+def test_dashboards_count_on_the_day_of_their_first_create(spark):
+    ws = workspaces(spark, [("100", "x-prod", None, "RUNNING"), ("200", "x-prod", None, "CANCELLED")])
+    log = events(spark, (CREATE, "a", ts(2026, 7, 1, 23, 59), {"email": "Ann@x.test"}), (CREATE, "a", ts(2026, 7, 2)),
+                 (CREATE, "b", ts(2026, 7, 1), {"email": "ann@x.test"}), (CREATE, "c", ts(2026, 7, 2), {"email": None}),
+                 (CREATE, "d", ts(2026, 7, 2), {"ws": 200}), (UPDATE, "e", ts(2026, 7, 2)))
+    got = reports.new_dashboards_by_day(lifecycle_events(log), ws).selectExpr(
+        "cast(day as string)", "tier", "created", "creators")
+    assert found(got) == [("2026-07-01", "Production", 2, 1), ("2026-07-02", "Production", 1, 0),
+                          ("2026-07-02", None, 1, 1)]
+
+
+def test_workspaces_that_both_rule_sets_treat_alike_are_left_out(spark):
+    names = ["test-x", "sit-x-dev", "x-prod-sit", "x-prod", "dev-x", None]
+    ws = workspaces(spark, [(str(i), n, None, "CANCELLED") for i, n in enumerate(names)])
+    assert found(classifier_disagreement(ws).drop("workspace_id")) == [
+        ("sit-x-dev", "SIT", True, "Dev", False), ("test-x", "Test", False, "Unclassified", False),
+        ("x-prod-sit", "Production", True, "Production", False)]
