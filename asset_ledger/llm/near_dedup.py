@@ -13,9 +13,10 @@ class from the start.  The rest works on one document of each class:
    exactly, in blocks if the family is large, and the true links' components are
    the result.
 
-No pair list is made, and no candidate is dropped for being one of many.  Rows with
-a null or blank text have an empty set and are linked with nothing; rows equal in
-identifier and text share their fate.  An empty table gives an empty result.
+No pair list is made, and no candidate is dropped for being one of many.  Classes have
+numbers of their own, so identifiers may be null or repeated.  Rows with a null or
+blank text have an empty set, are linked with nothing and all stay; of every other
+group exactly one row stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -187,11 +188,18 @@ def exact_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
+def _place(doc_id: str, text_hash: Column) -> Column:
+    """Identifier and text of a row as one key; as fields of a struct, null identifiers are equal."""
+    return F.struct(F.col(doc_id).cast("long").alias("doc_id"), text_hash.alias("text_hash"))
+
+
 def _true_links(docs: DataFrame, members: DataFrame, doc_id: str, text: str, percent: int) -> DataFrame:
     """Links (a, b) that hold the components of the truly similar sets of each family together."""
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.xxhash64(text).alias("text_hash"),
-                        F.col(text).alias("text"))
-    rows = in_cells(texts.join(members, ["id", "text_hash"]).drop("text_hash"), ["family"], "id")
+    texts = docs.select(_place(doc_id, F.xxhash64(text)).alias("place"), F.col(text).alias("text"))
+    # Rows equal in identifier and text are one text here.
+    once = texts.join(members, "place").groupBy("place").agg(
+        *[F.any_value(c).alias(c) for c in ("id", "family", "text")]).drop("place")
+    rows = in_cells(once, ["family"], "id")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in cells(batches, ["family"]):
@@ -215,28 +223,42 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 percent: int = 75) -> DataFrame:
     """doc_id, text_hash, n_shingles, component_id and kept for every row.
 
-    ``component_id`` is the smallest identifier reachable by links; that document is kept.
+    ``component_id`` is the smallest identifier reachable by links, or null if none of
+    these rows has one.  One row with that identifier is kept.
     """
-    prints = store(fingerprints(docs, doc_id, text), "fingerprints")
+    prints = store(fingerprints(docs, doc_id, text).withColumn("row", F.monotonically_increasing_id()),
+                   "fingerprints")
+    # Numbered in order of their first rows, so that a component's smallest class has its first row.
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "row")
     classes = store(prints.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(
-        F.min(F.struct("doc_id", "text_hash", "signature", "sketch")).alias("one"))
-        .select("digest", "n_shingles", F.col("one.doc_id").alias("id"), "one.text_hash",
-                "one.signature", "one.sketch"), "shingle-sets")
+        F.min(F.struct(first.alias("first"), "signature", "sketch")).alias("one"))
+        .select("digest", "n_shingles", "one.*").orderBy("first")
+        .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
     families = _families(classes).withColumnsRenamed({"node": "id", "component": "family"})
-    members = classes.select("id", "text_hash").join(families, "id")
+    members = classes.select("id", _place("first.doc_id", F.col("first.text_hash")).alias("place")).join(
+        families, "id")
     links = connected_components(_true_links(docs, members, doc_id, text, percent))
-    found = classes.select("digest", "n_shingles", "id").join(
-        links.withColumnRenamed("node", "id"), "id", "left").select(
-        "digest", "n_shingles", F.coalesce("component", "id").alias("component"))
-    return prints.select("doc_id", "text_hash", "n_shingles", "digest").join(
+    heads = links.join(classes.select(F.col("id").alias("component"), F.col("first").alias("head")), "component")
+    found = classes.join(heads.select(F.col("node").alias("id"), "head"), "id", "left").select(
+        "digest", "n_shingles", F.coalesce("head", "first").alias("head"))
+    return prints.select("doc_id", "text_hash", "n_shingles", "digest", "row").join(
         found, ["digest", "n_shingles"], "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
-        (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))
+        "doc_id", "text_hash", "n_shingles",
+        F.when(F.col("head").isNull(), F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+        F.coalesce(F.col("head.row") == F.col("row"), F.lit(True)).alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, one document of each group of near copies."""
-    kept = near_copies(docs, doc_id, text).where("kept").select(
-        F.col("doc_id").alias("_kept_id"), F.col("text_hash").alias("_kept_hash")).distinct()
-    same = (F.col(doc_id).cast("long") == F.col("_kept_id")) & (F.xxhash64(text) == F.col("_kept_hash"))
-    return docs.join(kept, same, "left_semi")
+    kept = store(near_copies(docs, doc_id, text).groupBy(_place("doc_id", F.col("text_hash")).alias("_place"))
+                 .agg(F.bool_or("kept").alias("kept"), F.sum(F.when(F.col("n_shingles") > 0, 1)).alias("alike"))
+                 .where("kept"), "kept")
+    place = _place(doc_id, F.xxhash64(text))
+    repeated = kept.where("alike > 1")
+    single = docs.join(kept.where("alike is null or alike = 1"), place == F.col("_place"), "left_semi")
+    if repeated.isEmpty():
+        return single
+    row = F.struct(*[F.col(c) for c in docs.columns])
+    one = (docs.select(place.alias("_place"), row.alias("_row")).join(repeated, "_place", "left_semi")
+           .groupBy("_place").agg(F.any_value("_row").alias("_row")))
+    return single.unionByName(one.select(*[F.col("_row")[c].alias(c) for c in docs.columns]))

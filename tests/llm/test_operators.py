@@ -103,6 +103,23 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark):
     assert near_dedup.near_copies(docs.limit(0)).count() == 0
 
 
+def test_near_copies_with_null_and_repeated_ids(spark):
+    a, b, c, d, e = (prose(200 + i, 80) for i in range(5))
+    rows = [(None, a), (None, b), (7, b + " end"), (None, b), (5, c), (5, d), (9, d + " end"), (4, c + " end"),
+            (None, e), (None, e), (None, e + " end"), (None, None), (None, " "), (3, "one row"), (3, "one row")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_dedup.near_copies(docs).collect()
+    assert len(got) == len(rows)
+    assert sorted((x["doc_id"] or 0, x["component_id"] or 0) for x in got) == sorted(
+        [(0, 0), (0, 7), (7, 7), (0, 7), (5, 4), (5, 5), (9, 5), (4, 4), *[(0, 0)] * 5, (3, 3), (3, 3)])
+    assert sum(x["kept"] for x in got) == 8
+    kept = [tuple(x) for x in near_dedup.drop_near_copies(docs).collect()]
+    last = [x for x in kept if (x[1] or "").startswith(e)]
+    assert len(last) == 1 and len(kept) == 8
+    assert set(kept) - set(last) == {(None, a), (7, b + " end"), (5, d), (4, c + " end"), (None, None), (None, " "),
+                                     (3, "one row")}
+
+
 def test_chains_of_links_are_one_component(spark):
     links = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(
         spark.createDataFrame([(1000, 1001), (1002, 1001), (5, 5)], "a long, b long"))
