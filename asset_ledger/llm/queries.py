@@ -56,7 +56,7 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     """Whether to crawl each page, by site rules and words that mark spam."""
     rules = [url_filter.site_rule(*r) for r in SITE_RULES]
-    rules += [url_filter.word_rule(w) for w in url_filter.BLOCKED_WORDS]
+    rules += url_filter.blocked_rules()
     return url_filter.judge_urls(read(spark, root, "pages").select("page_id", "url"), rules).drop("url")
 
 

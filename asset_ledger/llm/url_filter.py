@@ -2,8 +2,8 @@
 
 A rule is a regular expression over ``host/path``.  Every rule is filed under the
 rarest literal token that its matches must contain, counted over the URLs to be
-judged.  A URL's tokens fetch the rules filed under them, and only those rules'
-expressions run.  The rules are a list that the caller holds in memory; the URLs
+judged, or under a stem that may lie within a token.  A URL's tokens and the stems
+in it fetch the rules filed under them, and only those rules' expressions run.  The rules are a list that the caller holds in memory; the URLs
 are never shuffled.
 
 The host is what follows the first ``://`` up to ``/``, ``?``, ``#`` or the end,
@@ -26,9 +26,27 @@ from asset_ledger.llm.workers import ready_workers
 
 TOKEN = r"[A-Za-z0-9\x80-\uffff]+"
 _NO_TOKEN = TOKEN.replace("[", "[^")[:-1]
-# Words in a host or path that mark advertising, gambling, adult and spam sites.
-BLOCKED_WORDS = ("ads-track", "adult-x", "bets", "casino", "cheap-pills", "gambling", "porn",
-                 "spam-farm", "viagra", "xxx")
+# What marks unwanted sites: whole words, stems that no harmless word contains, and
+# first and second words of compounds, written together or apart.
+BLOCKED = {
+    "advertising": (
+        "ad ads advert adverts popunder popunders popads", "adserver adservice adtrack adclick doubleclick clickbait",
+        [("banner click pop popup track", "ad ads"), ("affiliate", "click clicks offer offers track")]),
+    "gambling": (
+        "bet bets betting bingo slots wager wagers", "casino gambling gambler poker roulette jackpot blackjack baccarat "
+        "sportsbook bookmaker sportsbet", [("free live online sports", "bet bets betting bingo lottery lotto slots")]),
+    "adult": (
+        "anal camgirl camgirls erotic erotica fetish milf nsfw nude nudes sex sexy xxx", "porn hentai xvideo sexcam sexchat",
+        [("adult", "cam cams chat content dating film films fun movie movies pics site sites toys tube video videos x"),
+         ("x", "rated"), ("escort", "girls service services")]),
+    "medicines": (
+        "cialis levitra xanax", "viagra tramadol sildenafil",
+        [("buy cheap diet discount generic online order", "drugs medication medications meds pharmacy pill pills steroids")]),
+    "spam": (
+        "spam spammer spammers warez", "getrichquick",
+        [("link links spam", "farm farms"), ("payday quick", "loan loans"), ("earn easy fast free", "cash money"),
+         ("fake replica", "bags rolex watches"), ("free", "followers giftcard giftcards iphone")]),
+}
 
 
 @dataclass(frozen=True)
@@ -40,6 +58,7 @@ class UrlRule:
     pattern: str
     tokens: tuple[str, ...]
     rank: int
+    stem: str | None = None
 
 
 def site_rule(verdict: str, site: str) -> UrlRule:
@@ -55,9 +74,32 @@ def site_rule(verdict: str, site: str) -> UrlRule:
 
 
 def word_rule(word: str) -> UrlRule:
-    """Block URLs with these whole words in this order, joined as written."""
-    return UrlRule(None, "block", f"(?:.*{_NO_TOKEN})?{re.escape(word)}(?:{_NO_TOKEN}|$)",
-                   tuple(re.findall(TOKEN, word)), 0)
+    """Block URLs with these whole words in this order, joined as written, in any letter case."""
+    return UrlRule(None, "block", f"(?:.*{_NO_TOKEN})?(?i:{re.escape(word)})(?:{_NO_TOKEN}|$)",
+                   tuple(re.findall(TOKEN, word.lower())), 0)
+
+
+def stem_rule(stem: str) -> UrlRule:
+    """Block URLs that hold these letters anywhere, in any letter case."""
+    return UrlRule(None, "block", "", (), 0, stem.lower())
+
+
+def compound_rule(first: str, second: str) -> UrlRule:
+    """Block URLs with both words next to each other, with one other sign or ``%20`` between them."""
+    return UrlRule(None, "block", f"(?:.*{_NO_TOKEN})?(?i:{re.escape(first)}(?:{_NO_TOKEN}|%20)"
+                   f"{re.escape(second)})(?:{_NO_TOKEN}|$)", (first.lower(),), 0)
+
+
+def blocked_rules() -> list[UrlRule]:
+    """A rule for each word, stem and compound of ``BLOCKED``."""
+    rules = []
+    for words, stems, compounds in BLOCKED.values():
+        rules += [*map(word_rule, words.split()), *map(stem_rule, stems.split())]
+        for firsts, seconds in compounds:
+            for first in firsts.split():
+                for second in seconds.split():
+                    rules += [compound_rule(first, second), word_rule(first + second)]
+    return rules
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -> DataFrame:
@@ -70,7 +112,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
                .groupBy("token").count().collect())
     seen = {row["token"]: row["count"] for row in counted}
     index: dict[str, list[tuple[re.Pattern, UrlRule]]] = defaultdict(list)
+    stems: dict[str, list[UrlRule]] = defaultdict(list)
     for rule in rules:
+        if rule.stem is not None:
+            stems[rule.stem].append(rule)
+            continue
         rarest = min(rule.tokens, key=lambda t: (seen.get(t, 0), t))
         index[rarest].append((re.compile(rule.pattern, re.DOTALL), rule))
     find_tokens, parts = re.compile(TOKEN), re.compile(r"([^/?#]*)([^?#]*)")
@@ -83,7 +129,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
             host, path = parts.match(rest).groups() if mark else ("", "")
             host = re.sub("[A-Z]+", lambda m: m[0].lower(), host)
             place, best = host + path, None
-            for token in set(find_tokens.findall(place)) & index.keys():
+            lower = place.lower()
+            for stem, filed in stems.items():
+                if stem in lower:
+                    best = max([*filed, *([best] if best else [])], key=lambda r: r.rank)
+            for token in {*find_tokens.findall(place), *find_tokens.findall(lower)} & index.keys():
                 for pattern, rule in index[token]:
                     if (best is None or rule.rank > best.rank) and pattern.match(place):
                         best = rule

@@ -221,6 +221,17 @@ def test_url_rules(spark):
     assert got == urls
 
 
+def test_unwanted_sites_are_blocked_in_any_spelling(spark):
+    block = ["http://online-pills.example/", "http://a.example/adult-videos/1", "http://a.example/Poker",
+             "http://bestcasino.com/", "http://a.example/Casino/", "http://onlinepills.example/", "http://ADS.b.example/",
+             "http://a.example/buy_cheap_Meds", "http://a.example/payday%20loans"]
+    allow = ["http://a.example/adult-education", "http://essex.example/alphabet", "http://a.example/specialist",
+             "http://a.example/uploads/pharmacy", "http://a.example/x/1"]
+    pages = spark.createDataFrame([(u,) for u in block + allow], "url string")
+    got = {r["url"]: r["verdict"] for r in url_filter.judge_urls(pages, url_filter.blocked_rules()).collect()}
+    assert got == {**dict.fromkeys(block, "block"), **dict.fromkeys(allow, "allow")}
+
+
 def test_languages_and_quality_learn_from_rows(spark):
     r = random.Random(6)
 
