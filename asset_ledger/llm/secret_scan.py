@@ -1,7 +1,7 @@
 """Find secrets in texts and tell them from harmless look-alikes with a random forest.
 
-Candidates are long runs of letters, digits and ``+/_-=``.  Each is described by its
-length, by how often the class of character changes within it, by how much of it
+Candidates are the values of credential fields, whatever their length and signs, and
+long runs of letters, digits and ``+/_-=``.  Each is described by its length, by how often the class of character changes within it, by how much of it
 common words cover, by whether it looks like part of a path, and by the words around
 it.  A random forest trained from labelled findings then removes false positives.
 The words of the dictionary are those most common around the labelled findings.
@@ -25,9 +25,20 @@ from pyspark.sql import functions as F
 from asset_ledger.llm.sampling import sample_by_key
 from asset_ledger.llm.storage import store
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
-# Words that name a credential when they stand before a value.
-CREDENTIAL_WORDS = "api|auth|bearer|cred|key|passw|pwd|secret|token"
+# Names of credentials, alone or as part of a field's name, and what stands between name and value.
+CREDENTIAL_WORDS = (
+    "pass(?:w(?:or)?d|phrase|code|wort)?|pwd|kennwort|contraseña|mot de passe|пароль|secret|token|credential|"
+    "authorization|(?:api|access|account|auth|client|encryption|master|private|shared|signing|storage)[ _-]?key")
+CREDENTIAL_FIELD = (
+    rf"(?iu:{CREDENTIAL_WORDS})(?:s|[_-][A-Za-z0-9_-]{{1,20}}|[A-Z][A-Za-z0-9]{{1,20}})?[\"'`\]]{{0,2}}"
+    r"[ \t]{0,4}(?:=>|:=|[=:>]|(?<=[ \t])is(?=[ \t]))[ \t]{0,4}(?:(?i:bearer|basic|token)[ ])?[\"'`]?")
+# The first looks back are cheap and rule out nearly every place in a text.
+_VALUE = (r"(?<=[=:>\s\"'`])(?<=(?:[=:>]|\bis[ \t]|(?i:bearer|basic|token)[ ])[ \t]{0,4}[\"'`]?)"
+          rf"(?<={CREDENTIAL_FIELD})(?!(?i:bearer|basic|token)[ ])"
+          r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|(?<=`)[^`\r\n]++(?=`)"
+          r"|(?![=:>])[^\s\"'`<>&]*[^\s\"'`<>&,;.)\]}])")
+_IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,40}:)[^\s/@]++(?=@)"
+CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?:{_VALUE}|{_IN_URL}|[A-Za-z0-9+/_-]{{16,}}+={{0,2}})"
 CONTEXT_CHARS = 60
 DICTIONARY_WORDS = 300
 ROWS_PER_LABEL = 5000
@@ -39,10 +50,12 @@ def candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     """doc_id, nth (place among the document's candidates), candidate, before and after."""
     holding = docs.where(F.col(text).rlike(CANDIDATE)).select(
         F.col(doc_id).alias("doc_id"), F.split(text, CANDIDATE, -1).alias("between"),
-        F.posexplode(F.regexp_extract_all(text, F.lit(f"({CANDIDATE})"), F.lit(1))).alias("nth", "candidate"))
+        F.regexp_extract_all(text, F.lit(f"({CANDIDATE})"), F.lit(1)).alias("found")).select(
+        "*", F.posexplode("found").alias("nth", "candidate"))
     return holding.select(
         "doc_id", "nth", "candidate",
-        F.expr(f"right(between[nth], {CONTEXT_CHARS})").alias("before"),
+        # A long field name is a candidate itself and tells what the next one is.
+        F.expr(f"right(concat(coalesce(get(found, nth - 1), ''), between[nth]), {CONTEXT_CHARS})").alias("before"),
         F.expr(f"left(between[nth + 1], {CONTEXT_CHARS})").alias("after"))
 
 
@@ -62,7 +75,7 @@ def describe(found: DataFrame, dictionary: list[str]) -> DataFrame:
         (F.size(F.array_distinct(F.split("candidate", ""))) / F.length("candidate")).alias("distinct_chars"),
         (1 - uncovered / F.length("candidate")).alias("covered"), _share("[^/]").alias("slashes"),
         (F.col("before").rlike(r"[./\\:@]$") | F.col("after").rlike(r"^[.@/][A-Za-z]")).cast("double").alias("in_path"),
-        F.col("before").rlike(f"(?i)(?:{CREDENTIAL_WORDS})[^ ]*[ \"'=:]*$").cast("double").alias("named"),
+        F.col("before").rlike(f"(?:{CREDENTIAL_FIELD})$").cast("double").alias("named"),
         F.col("before").rlike("[=:] ?[\"']?$").cast("double").alias("assigned"),
         F.col("before").rlike("[\"']$").cast("double").alias("quoted"))
 
