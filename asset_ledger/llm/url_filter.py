@@ -17,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -102,6 +103,12 @@ def blocked_rules() -> list[UrlRule]:
     return rules
 
 
+@cache
+def _compiled(pattern: str) -> re.Pattern:
+    """Workers compile only the expressions that their URLs need."""
+    return re.compile(pattern, re.DOTALL)
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict``; same-named columns are replaced."""
     known = sorted({t for r in rules for t in r.tokens})
@@ -111,14 +118,14 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
     counted = (pages.select(F.explode(tokens).alias("token")).where(F.col("token").isin(known))
                .groupBy("token").count().collect())
     seen = {row["token"]: row["count"] for row in counted}
-    index: dict[str, list[tuple[re.Pattern, UrlRule]]] = defaultdict(list)
+    index: dict[str, list[UrlRule]] = defaultdict(list)
     stems: dict[str, list[UrlRule]] = defaultdict(list)
     for rule in rules:
         if rule.stem is not None:
             stems[rule.stem].append(rule)
             continue
         rarest = min(rule.tokens, key=lambda t: (seen.get(t, 0), t))
-        index[rarest].append((re.compile(rule.pattern, re.DOTALL), rule))
+        index[rarest].append(rule)
     find_tokens, parts = re.compile(TOKEN), re.compile(r"([^/?#]*)([^?#]*)")
 
     @F.pandas_udf("host string, path string, rule string, verdict string")
@@ -134,8 +141,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") ->
                 if stem in lower:
                     best = max([*filed, *([best] if best else [])], key=lambda r: r.rank)
             for token in {*find_tokens.findall(place), *find_tokens.findall(lower)} & index.keys():
-                for pattern, rule in index[token]:
-                    if (best is None or rule.rank > best.rank) and pattern.match(place):
+                for rule in index[token]:
+                    if (best is None or rule.rank > best.rank) and _compiled(rule.pattern).match(place):
                         best = rule
             out.append((host, path, best and best.name, best.verdict if best else "allow"))
         return pd.DataFrame(out, columns=["host", "path", "rule", "verdict"])
