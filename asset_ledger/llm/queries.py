@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from asset_ledger.llm import (
     exact_dedup,
+    filter_audit,
     language_id,
     near_dedup,
     packing,
@@ -19,6 +20,7 @@ from asset_ledger.llm import (
     quality,
     sampling,
     source_mixing,
+    text_likelihood,
     url_filter,
     vector_dedup,
 )
@@ -110,3 +112,16 @@ def replace_personal_data(spark: SparkSession, root: str, key: str = "change-thi
     """Every document with surrogates for personal data; pass a secret key of your own."""
     docs = read(spark, root, "documents").select("doc_id", "text")
     return pii_surrogates.replace_entities(docs, key)
+
+
+def score_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, learned from six sevenths of them."""
+    held_out = _remainder("doc_id", 7) == 2
+    return text_likelihood.score_texts(read(spark, root, "documents"), ~held_out).select(
+        "doc_id", (~F.col("learned_from")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language, in every order in which they can run."""
+    return filter_audit.audit_filters(filter_audit.text_failures(read(spark, root, "documents")),
+                                      read(spark, root, "labels"))
