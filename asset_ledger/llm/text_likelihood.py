@@ -20,10 +20,8 @@ from, all counts are zero; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +33,12 @@ from asset_ledger.llm.workers import ready_workers
 
 # Bytes of context; a sequence is a context and the byte after it, packed into one number.
 DEPTH = 5
+# Bytes at the end of a context that decide its branch of the tree, and sequences worked on together.
+TAIL = 2
+BRANCH_ITEMS = 200_000
 BLOCK_BYTES = 24 << 20
+# Text read at a time, so that the work arrays stay small.
+SLICE_BYTES = 1 << 20
 END = ord("\n")
 END_WORD = np.uint64(0)
 WORD, SEQUENCE = 0, 1
@@ -60,122 +63,206 @@ def _read_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     keep[last] = True
     clean = np.where(space, np.uint8(32), _LOWER[data])
     clean[last] = END
-    places = np.concatenate([[0], np.cumsum(keep)])[bounds]
+    places = np.concatenate([[0], np.cumsum(np.add.reduceat(keep, bounds[:-1], dtype=np.int64))])
     symbols = clean[keep].astype(np.int64)
     sequences = symbols.copy()
-    # A text begins as if after end marks, as does whatever follows one.
-    since = np.arange(len(symbols)) - np.repeat(places[:-1], np.diff(places))
     for back in range(1, DEPTH + 1):
-        earlier = np.full(len(symbols), END, dtype=np.int64)
-        earlier[back:] = np.where(since[back:] >= back, symbols[:-back], END)
-        sequences |= earlier << (8 * back)
+        sequences[back:] |= symbols[:-back] << 8 * back
+    # A text begins as if after end marks.
+    for length in range(1, DEPTH + 1):
+        first = places[:-1][np.diff(places) >= length] + length - 1
+        ends = sum(END << 8 * back for back in range(length, DEPTH + 1))
+        sequences[first] = sequences[first] % 256**length + ends
     return tokens, words + np.arange(len(words)), sequences, places
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values of several parts with the sums of their counts."""
+    values, at = np.unique(np.concatenate([v for v, _ in parts]), return_inverse=True)
+    return values, np.bincount(at, np.concatenate([c for _, c in parts]), len(values)).astype(np.int64)
+
+
 def _count_items(table: pa.Table) -> pa.Table:
     """Distinct words and sequences of a block, with how often the corpus part of it has them."""
     found = {WORD: [], SEQUENCE: []}
     for batch in table.combine_chunks().to_batches():
-        for part in batches_by_size(batch, "text"):
+        for part in batches_by_size(batch, "text", SLICE_BYTES):
             tokens, words, sequences, places = _read_texts(part.column("text"))
-            learn = np.asarray(part.column("learn")).astype(np.int64)
+            learn = np.asarray(part.column("learn"))
             for kind, items, ranges in ((WORD, tokens.view(np.int64), words), (SEQUENCE, sequences, places)):
-                values, at = np.unique(items, return_inverse=True)
-                found[kind].append((values, np.bincount(at, np.repeat(learn, np.diff(ranges)), len(values))))
+                learned = np.repeat(learn, np.diff(ranges))
+                found[kind].append(np.unique(items[learned], return_counts=True))
+                others = np.unique(items[~learned])
+                found[kind].append((others, np.zeros(len(others))))
     kinds, items, counts = [], [], []
     for kind, parts in found.items():
-        values, at = np.unique(np.concatenate([v for v, _ in parts]), return_inverse=True)
+        values, n = _merged(parts)
         items.append(values)
-        counts.append(np.bincount(at, np.concatenate([c for _, c in parts]), len(values)).astype(np.int64))
+        counts.append(n)
         kinds.append(np.full(len(values), kind, dtype=np.int8))
     block = pa.repeat(table.column("block")[0], sum(map(len, items)))
     return pa.table({"block": block, "kind": np.concatenate(kinds), "item": np.concatenate(items),
                      "n": np.concatenate(counts)})
 
 
-@F.pandas_udf(T.DoubleType())
-def _own_estimate(zeros: pd.Series, ones: pd.Series) -> pd.Series:
+def _log_gamma(x: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the gamma function for positive numbers, by Stirling's series from eight up."""
+    z = x + 8
+    series = 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - 1 / (1680 * z**7)
+    return ((z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + series
+            - np.log(np.prod([x + i for i in range(8)], axis=0)))
+
+
+def own_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Natural logarithm of the Krichevsky-Trofimov probability of so many zeros and ones, in any order."""
-    return pd.Series([math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
-                      for a, b in zip(zeros, ones)])
+    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def _decisions(sequences: DataFrame) -> DataFrame:
-    """The eight decisions of the byte that ends each sequence: ``context``, ``prefix`` and ``bit``.
+class _Level:
+    """Nodes of contexts of one length: ``keys`` (context * 256 + prefix), sorted, and what was seen there.
 
-    The prefix holds the byte's earlier bits after a leading one.
+    The prefix holds the earlier bits of a byte after a leading one.  ``below`` is how well the
+    nodes one byte longer have coded what was seen, if there are any.
     """
-    return sequences.select("*", F.shiftright("item", 8).alias("context"), (F.col("item") % 256).alias("byte"),
-                            F.explode(F.lit(list(range(8)))).alias("k")).select(
-        *sequences.columns, "context", F.expr("shiftright(byte + 256, 8 - k)").alias("prefix"),
-        F.expr("shiftright(byte, 7 - k) % 2 = 1").alias("bit"))
 
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None = None):
+        self.keys, self.zeros, self.ones = keys, zeros, ones
+        self.coded, self.weight = own_estimate(zeros, ones), 1.0
+        if below is not None:
+            own, self.coded = self.coded, np.logaddexp(self.coded, below) - math.log(2)
+            self.weight = np.exp(own - math.log(2) - self.coded)
 
-def _context_tree(sequences: DataFrame) -> DataFrame:
-    """``likely``, the probability of a one, for every longest context and prefix.
+    def shorter(self, length: int) -> tuple[_Level, np.ndarray]:
+        """The nodes of contexts of ``length`` bytes, and the one above each node of this level."""
+        keys, up = np.unique(self.keys % 256**(length + 1), return_inverse=True)
+        return _Level(keys, *[np.bincount(up, v, len(keys)) for v in (self.zeros, self.ones, self.coded)]), up
 
-    ``sequences`` has each distinct ``item`` with its count ``n`` in the corpus, which may be zero.
-    """
-    seen = [F.sum(F.when(F.col("bit") == bit, F.col("n")).otherwise(0)).alias(name)
-            for bit, name in ((False, "zeros"), (True, "ones"))]
-    level = _decisions(sequences).groupBy("context", "prefix").agg(*seen).withColumn(
-        "own", _own_estimate("zeros", "ones")).select("*", F.col("own").alias("coded"), F.lit(1.0).alias("weight"))
-    levels = [store(level, "contexts")]
-    # Upwards: how well a node codes what it has seen, by itself or by the nodes below it.
-    for length in reversed(range(DEPTH)):
-        level = levels[0].groupBy((F.col("context") % 256**length).alias("context"), "prefix").agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("below")).withColumn(
-            "own", _own_estimate("zeros", "ones")).select(
-            "context", "prefix", "zeros", "ones", "own",
-            F.expr("greatest(own, below) + log1p(exp(-abs(own - below))) - ln(2)").alias("coded"),
-            F.expr("1 / (1 + exp(below - own))").alias("weight"))
-        levels.insert(0, store(level, "contexts"))
-    # Downwards: `mixed` is the part of the estimate settled above a node, `rest` the weight left for it.
-    above = None
-    for length, level in enumerate(levels):
-        nodes = level.selectExpr("context", "prefix", "weight", "zeros + ones AS seen",
-                                 "(ones + 0.5D) / (zeros + ones + 1) AS one")
-        if above is None:
-            nodes = nodes.selectExpr("*", "0D AS mixed", "1D AS rest", "0.5D AS known")
-        else:
-            nodes = nodes.withColumn("parent", F.col("context") % 256**(length - 1)).join(
-                above.withColumnRenamed("context", "parent"), ["parent", "prefix"])
+    def mixed(self, settled, rest, known) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Add this level to the estimates above it.
+
+        ``settled`` is the part of the probability of a one settled so far, ``rest`` the weight
+        left for longer contexts, ``known`` the estimate if no longer context was ever seen.
+        """
+        one = (self.ones + 0.5) / (self.zeros + self.ones + 1)
         # A context that the corpus lacks has nothing to add to the longest one that it has.
-        above = nodes.selectExpr("context", "prefix", "mixed + rest * weight * one AS mixed",
-                                 "rest * (1 - weight) AS rest",
-                                 "CASE WHEN seen > 0 THEN mixed + rest * one ELSE known END AS known")
-    return above.select("context", "prefix", F.col("known").alias("likely"))
+        known = np.where(self.zeros + self.ones > 0, settled + rest * one, known)
+        return settled + rest * self.weight * one, rest * (1 - self.weight), known
+
+
+def _branches(items: np.ndarray, counts: np.ndarray) -> tuple[list[_Level], list[np.ndarray], np.ndarray]:
+    """Levels from ``DEPTH`` up to ``TAIL`` bytes of context, links between them, and each sequence's eight nodes."""
+    prefixes = (items & 255 | 256) >> np.arange(8, 0, -1)[:, None]
+    bits = items >> np.arange(7, -1, -1)[:, None] & 1
+    keys, at = np.unique((items >> 8 << 8) + prefixes, return_inverse=True)
+    at = at.reshape(bits.shape)
+    levels, links = [_Level(keys, *[np.bincount(at.ravel(), (counts * (bits == b)).ravel(), len(keys)) for b in (0, 1)])], []
+    for length in reversed(range(TAIL, DEPTH)):
+        level, up = levels[-1].shorter(length)
+        levels.append(level)
+        links.append(up)
+    return levels, links, at
+
+
+def _code_branches(table: pa.Table) -> pa.Table:
+    """What the contexts of ``TAIL`` bytes of one group of sequences have seen, and how well they code it."""
+    levels, _, _ = _branches(np.asarray(table.column("item")), np.asarray(table.column("n")))
+    top = levels[-1]
+    return pa.table({"branch": pa.repeat(table.column("branch")[0], len(top.keys)), "node": top.keys, "zeros": top.zeros,
+                     "ones": top.ones, "coded": top.coded})
+
+
+def _mix_branches(table: pa.Table, above: pa.Table) -> pa.Table:
+    """Log10 probability of the last byte of each sequence of a group, given those before it."""
+    items = np.asarray(table.column("item"))
+    levels, links, at = _branches(items, np.asarray(table.column("n")))
+    above = above.sort_by("node")
+    state = levels[-1].mixed(*[np.asarray(above.column(c)) for c in ("settled", "rest", "known")])
+    for level, up in zip(levels[-2::-1], links[::-1]):
+        state = level.mixed(*[v[up] for v in state])
+    one = state[2][at]
+    bits = items >> np.arange(7, -1, -1)[:, None] & 1
+    return pa.table({"item": items, "value": np.log10(np.where(bits, one, 1 - one)).sum(axis=0).astype(np.float32)})
 
 
-def _valued(items: DataFrame) -> tuple[DataFrame, int]:
-    """``kind``, ``item``, ``value`` (log10 of its probability) and ``seen``; and the corpus's number of tokens."""
+def _trunk(tops: pa.Table) -> pa.Table:
+    """Estimates above the contexts of ``TAIL`` bytes, from those of all shorter contexts."""
+    order = np.argsort(np.asarray(tops.column("node")))
+    node, zeros, ones, coded = (np.asarray(tops.column(c))[order] for c in ("node", "zeros", "ones", "coded"))
+    level = _Level(node, zeros, ones)
+    level.coded = coded
+    levels, links = [level], []
+    for length in reversed(range(TAIL)):
+        level, up = levels[-1].shorter(length)
+        levels.append(level)
+        links.append(up)
+    state = np.zeros(len(level.keys)), np.ones(len(level.keys)), np.full(len(level.keys), 0.5)
+    for level, up in zip(levels[:0:-1], links[::-1]):
+        state = [v[up] for v in level.mixed(*state)]
+    return pa.table({"branch": tops.column("branch").take(pa.array(order)), "node": node, "settled": state[0],
+                     "rest": state[1], "known": state[2]})
+
+
+def _code_sequences(sequences: DataFrame) -> DataFrame:
+    """``item`` and ``value``, the log10 probability of its last byte, of each distinct sequence.
+
+    ``n`` says how often the corpus has it, which may be never.  Branches of the tree, the
+    contexts with the same last ``TAIL`` bytes, are dealt to groups; what is above them has at
+    most 256**``TAIL`` contexts and is worked out in one task.
+    """
+    branch = F.pmod(F.xxhash64(F.shiftright("item", 8) % 256**TAIL), F.lit(sequences.count() // BRANCH_ITEMS + 1))
+    dealt = sequences.withColumn("branch", branch)
+    tops = dealt.groupBy("branch").applyInArrow(
+        _code_branches, "branch long, node long, zeros double, ones double, coded double")
+    above = store(tops.groupBy().applyInArrow(
+        _trunk, "branch long, node long, settled double, rest double, known double"), "short-contexts")
+    return dealt.groupBy("branch").cogroup(above.groupBy("branch")).applyInArrow(_mix_branches, "item long, value float")
+
+
+def _valued(items: DataFrame) -> tuple[DataFrame, int, int]:
+    """``n`` of each word and ``value`` of each sequence; and the corpus's tokens, all and distinct."""
     counts = store(items.groupBy("kind", "item").agg(F.sum("n").alias("n")), "item-counts")
     words = counts.where(F.col("kind") == WORD)
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count_if(F.col("n") > 0).alias("distinct")).first()
-    sequences = counts.where(F.col("kind") == SEQUENCE).select("item", "n")
-    coded = _decisions(sequences).join(_context_tree(sequences), ["context", "prefix"]).groupBy("item").agg(
-        F.sum(F.log10(F.when(F.col("bit"), F.col("likely")).otherwise(1 - F.col("likely")))).alias("value"))
-    columns = F.lit(SEQUENCE).cast("byte").alias("kind"), "item", "value", F.lit(True).alias("seen")
-    return words.select("kind", "item", F.log10((F.col("n") + 1) / F.lit(total["tokens"] + total["distinct"] + 1))
-                        .alias("value"), (F.col("n") > 0).alias("seen")).union(coded.select(*columns)), total["tokens"]
+    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    coded = _code_sequences(counts.where(F.col("kind") == SEQUENCE).select("item", "n"))
+    return words.select("kind", "item", "n", F.lit(None).cast("float").alias("value")).union(
+        coded.select(F.lit(SEQUENCE).cast("byte"), "item", F.lit(None).cast("long"), "value")), *total
+
+
+def _finder(keys: np.ndarray):
+    """A function that gives the places of items in sorted ``keys``, which must hold them all."""
+    shift = np.uint64(64 - max(10, (4 * len(keys)).bit_length()))
+    slots = np.zeros(1 << 64 - int(shift), dtype=np.int32)
+
+    def slot(items: np.ndarray) -> np.ndarray:
+        return items.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> shift
+
+    slots[slot(keys)] = np.arange(len(keys))
+
+    def find(items: np.ndarray) -> np.ndarray:
+        at = slots[slot(items)]
+        other = np.flatnonzero(keys[at] != items)  # shares its slot with another key
+        at[other] = np.searchsorted(keys, items[other])
+        return at
+
+    return find
 
 
-def _score_block(docs: pa.Table, items: pa.Table) -> pa.Table:
+def _score_block(docs: pa.Table, items: pa.Table, tokens_in_all: int, distinct: int) -> pa.Table:
     """Token counts and both scores of a block's documents, from the values of all that is in them."""
-    kind, values = np.asarray(items.column("kind")), {}
-    for k in (WORD, SEQUENCE):
-        own = items.filter(pa.array(kind == k)).sort_by("item")
-        values[k] = [np.asarray(own.column(c)) for c in ("item", "value", "seen")]
+    kind = np.asarray(items.column("kind"))
+    (word, n), (sequence, value) = (
+        [np.asarray(own.column(c)) for c in ("item", column)] for own, column in (
+            (items.filter(pa.array(kind == k)).sort_by("item"), c) for k, c in ((WORD, "n"), (SEQUENCE, "value"))))
+    value, base_value = value.astype(np.float64), np.log10((n + 1) / (tokens_in_all + distinct + 1))
+    find_words, find_sequences = _finder(word), _finder(sequence)
     out = []
     for batch in docs.combine_chunks().to_batches():
-        for part in batches_by_size(batch, "text"):
+        for part in batches_by_size(batch, "text", SLICE_BYTES):
             tokens, words, sequences, places = _read_texts(part.column("text"))
-            item, value, seen = values[WORD]
-            at = np.searchsorted(item, tokens.view(np.int64))
-            known = np.add.reduceat(seen[at].astype(np.int64), words[:-1])
-            base = np.add.reduceat(value[at], words[:-1])
-            item, value, _ = values[SEQUENCE]
-            score = np.add.reduceat(value[np.searchsorted(item, sequences)], places[:-1])
+            at = find_words(tokens.view(np.int64))
+            known = np.add.reduceat((n[at] > 0).astype(np.int64), words[:-1])
+            base = np.add.reduceat(base_value[at], words[:-1])
+            score = np.add.reduceat(value[find_sequences(sequences)], places[:-1])
             out.append(pa.table({"id": part.column("id"), "learn": part.column("learn"), "n_tokens": np.diff(words),
                                  "n_known": known, "base_score": base, "score": score}))
     return pa.concat_tables(out)
@@ -196,11 +283,11 @@ def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: st
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)))
     items = store(blocks.groupBy("block").applyInArrow(
         _count_items, "block long, kind byte, item long, n long"), "block-items")
-    values, tokens = _valued(items)
+    values, tokens, distinct = _valued(items)
     known = items.drop("n").join(values, ["kind", "item"])
     schema = T.StructType([rows.schema["id"]])
     scored = blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _score_block, schema.add("learn", "boolean").add("n_tokens", "long").add("n_known", "long")
+        lambda docs, known: _score_block(docs, known, tokens, distinct), schema.add("learn", "boolean").add("n_tokens", "long").add("n_known", "long")
         .add("base_score", "double").add("score", "double"))
     return scored.select(F.col("id").alias(doc_id), F.col("learn").alias("learned_from"), "n_tokens", "n_known",
                          F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
