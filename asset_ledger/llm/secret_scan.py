@@ -107,18 +107,23 @@ def learn_secrets(findings: DataFrame, per_label: int = ROWS_PER_LABEL, trees: i
 
 
 def find_secrets(docs: DataFrame, model: SecretModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every candidate in the texts, scored by :func:`score_candidates`."""
+    return score_candidates(candidates(docs, doc_id, text), model)
+
+
+def score_candidates(found: DataFrame, model: SecretModel) -> DataFrame:
     """Every candidate with the forest's probability; ``is_secret`` from 0.5 up.
 
-    The value itself is left out: ``shown`` has its first four characters and
-    ``value_sha256`` tells equal ones.
+    The value itself is left out: ``shown`` has up to four of its first characters, at most
+    a quarter of it, and ``value_sha256`` tells equal ones.
     """
-    rows = describe(candidates(docs, doc_id, text), model.dictionary)
+    rows = describe(found, model.dictionary)
     if model.forest is None:
         scored = rows.withColumn("score", F.lit(1.0))
     else:
         scored = model.forest.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
                                         ).withColumn("score", vector_to_array("probability")[1])
     return scored.select("doc_id", "nth", F.col("length").cast("int").alias("length"),
-                         F.concat(F.left("candidate", F.lit(4)), F.lit("...")).alias("shown"),
+                         F.concat(F.expr("left(candidate, least(4, length(candidate) div 4))"), F.lit("...")).alias("shown"),
                          F.sha2("candidate", 256).alias("value_sha256"), "score",
                          (F.col("score") >= 0.5).alias("is_secret"))

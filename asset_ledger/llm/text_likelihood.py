@@ -35,7 +35,7 @@ from asset_ledger.llm.workers import ready_workers
 DEPTH = 5
 # Bytes at the end of a context that decide its branch of the tree, and sequences worked on together.
 TAIL = 2
-BRANCH_ITEMS = 200_000
+BRANCH_ITEMS = 100_000
 BLOCK_BYTES = 24 << 20
 # Text read at a time, so that the work arrays stay small.
 SLICE_BYTES = 1 << 20
@@ -76,10 +76,13 @@ def _read_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     return tokens, words + np.arange(len(words)), sequences, places
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of several parts with the sums of their counts."""
-    values, at = np.unique(np.concatenate([v for v, _ in parts]), return_inverse=True)
-    return values, np.bincount(at, np.concatenate([c for _, c in parts]), len(values)).astype(np.int64)
+def _add_counts(parts: list[tuple[np.ndarray, np.ndarray]], new: tuple[np.ndarray, np.ndarray], last: bool = False):
+    """Add distinct values with their counts; parts of like size are merged, so few repeats wait in memory."""
+    parts.append(new)
+    while len(parts) > 1 and (last or 2 * len(parts[-1][0]) > len(parts[-2][0])):
+        (a, n), (b, m) = parts.pop(), parts.pop()
+        values, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+        parts.append((values, np.bincount(at, np.concatenate([n, m]), len(values)).astype(np.int64)))
 
 
 def _count_items(table: pa.Table) -> pa.Table:
@@ -91,12 +94,13 @@ def _count_items(table: pa.Table) -> pa.Table:
             learn = np.asarray(part.column("learn"))
             for kind, items, ranges in ((WORD, tokens.view(np.int64), words), (SEQUENCE, sequences, places)):
                 learned = np.repeat(learn, np.diff(ranges))
-                found[kind].append(np.unique(items[learned], return_counts=True))
+                _add_counts(found[kind], np.unique(items[learned], return_counts=True))
                 others = np.unique(items[~learned])
-                found[kind].append((others, np.zeros(len(others))))
+                _add_counts(found[kind], (others, np.zeros(len(others), dtype=np.int64)))
     kinds, items, counts = [], [], []
     for kind, parts in found.items():
-        values, n = _merged(parts)
+        _add_counts(parts, (np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)), last=True)
+        (values, n), = parts
         items.append(values)
         counts.append(n)
         kinds.append(np.full(len(values), kind, dtype=np.int8))
