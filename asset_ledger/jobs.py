@@ -38,6 +38,7 @@ SECOND_CRAWL_RUN = 734118902998204
 SECOND_CRAWL_TS = utc(2026, 10, 1, 12, 0, 3)
 SINGLE_HOST = "https://ws-5456789100000000.cloud.example.net"
 LOOKBACK = timedelta(hours=72)
+NOTIFY_SECONDS = 3 * 24 * 3600
 REPLAY_FIRST_DAY = date(2026, 6, 2)
 REPLAY_LAST_DAY = date(2027, 1, 1)
 REPLAY_TIME = (13, 0, 46)
@@ -307,6 +308,13 @@ def alert_notifications(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alert_notifications(t.alert_evaluations, t.alert_rules)
 
 
+def notifications_at_interval(spark: SparkSession, root: str, interval: int = NOTIFY_SECONDS) -> DataFrame:
+    """Which evaluations would have sent mail if every alert kept ``interval`` seconds between mails."""
+    t = _tables(spark, root)
+    rules = t.alert_rules.withColumn("policy", F.lit(str(interval)))
+    return alerts.alert_notifications(t.alert_evaluations, rules)
+
+
 def alert_history_summary(spark: SparkSession, root: str) -> DataFrame:
     return alerts.alert_history_summary(_tables(spark, root).alert_evaluations)
 

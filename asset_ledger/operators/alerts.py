@@ -220,20 +220,26 @@ def previous_status(evaluations: DataFrame, before: datetime) -> DataFrame:
 
 
 def tier_alert_run(inventory: DataFrame, rules: DataFrame, evaluations: DataFrame,
-                   day: date) -> DataFrame:
+                   day: date, at: datetime | None = None) -> DataFrame:
     """The four alerts for ``day``: status, count, whether each notifies, and its message.
 
-    An alert notifies when triggered and either its policy is ``always`` or
-    its latest earlier evaluation is not TRIGGERED (none counts as not).
+    An alert notifies when triggered and its policy is ``always``; or is a number
+    of seconds, and its last mail is at least that old ``at`` the time of the run
+    (the end of the day by default); or else if its latest earlier evaluation is
+    not TRIGGERED (none counts as not).
     Recipients are the distinct subscribers, ascending, when it notifies.
     """
-    start, _ = day_bounds(day)
+    start, end = day_bounds(day)
     msgs = alert_messages(inventory, rules, day)
-    prev = previous_status(evaluations, start)
-    joined = msgs.join(prev, "alert_name", "left")
+    earlier = evaluations.where(F.col("evaluated_at") < F.lit(start))
+    mailed = earlier.join(spaced_evaluations(earlier, rules), ["alert_name", "evaluation_id"]).groupBy(
+        "alert_name").agg(F.max("evaluated_at").alias("mailed_at"))
+    joined = msgs.join(previous_status(evaluations, start), "alert_name", "left").join(mailed, "alert_name", "left")
+    wait = F.expr("try_cast(policy AS decimal(18, 6)) * 1000000")
+    rested = F.unix_micros(F.lit(at or end)) - F.unix_micros("mailed_at") >= wait
     notify = (F.col("status") == TRIGGERED) & (
-        (F.col("policy") == "always")
-        | ~F.coalesce(F.col("previous_status") == TRIGGERED, F.lit(False)))
+        F.when(F.col("policy") == "always", True).when(wait.isNotNull(), F.coalesce(rested, F.lit(True)))
+        .otherwise(~F.coalesce(F.col("previous_status") == TRIGGERED, F.lit(False))))
     return joined.select(
         "alert_name", "status", "n_rows", notify.alias("notify"), "subject",
         F.when(notify, F.array_sort(F.array_distinct("subscribers")))
@@ -251,18 +257,38 @@ def alert_outbox(run: DataFrame, day: date) -> DataFrame:
         "subject", "body").where("recipient <> ''")
 
 
+def spaced_evaluations(evaluations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Evaluations that notify under a policy in seconds: ``alert_name`` and ``evaluation_id``.
+
+    A TRIGGERED evaluation notifies unless the last one that did is less than the
+    policy's seconds older; an OK in between doesn't end the wait.  Each mail depends
+    on the one before, so an alert's evaluations, one or two a day, are walked in order.
+    """
+    waits = rules.select("alert_name", F.expr("try_cast(policy AS decimal(18, 6)) * 1000000").alias("wait")).where("wait IS NOT NULL")
+    triggered = evaluations.where(F.col("status") == TRIGGERED).join(waits, "alert_name")
+    in_order = triggered.groupBy("alert_name", "wait").agg(F.array_sort(F.collect_list(F.struct(
+        F.unix_micros("evaluated_at").alias("at"), F.col("evaluation_id").alias("id")))).alias("all"))
+    return in_order.select("alert_name", F.explode(F.expr("""
+        aggregate(all, slice(all, 1, 0), (sent, e) ->
+            IF(e.at - try_element_at(sent, -1).at < wait, sent, array_append(sent, e)))""")).alias("sent")).select(
+        "alert_name", F.col("sent.id").alias("evaluation_id"))
+
+
 def alert_notifications(evaluations: DataFrame, rules: DataFrame) -> DataFrame:
     """Past evaluations that sent mail, one row per distinct subscriber.
 
     ``always``: every TRIGGERED evaluation.  ``once``: a TRIGGERED evaluation
-    whose previous evaluation of the same alert was not TRIGGERED.  OK and
-    ERROR never notify.  Evaluations of alerts without a rule give nothing.
+    whose previous evaluation of the same alert was not TRIGGERED.  A number:
+    as ``always``, but so many seconds apart.  OK and ERROR never notify.
+    Evaluations of alerts without a rule give nothing.
     """
     w = Window.partitionBy("alert_name").orderBy("evaluated_at", "evaluation_id")
     with_prev = evaluations.withColumn("_prev", F.lag("status").over(w))
-    joined = with_prev.join(rules.select("alert_name", "policy", "subscribers"), "alert_name")
+    spaced = spaced_evaluations(evaluations, rules).withColumn("_spaced", F.lit(True))
+    joined = with_prev.join(rules.select("alert_name", "policy", "subscribers"), "alert_name").join(
+        spaced, ["alert_name", "evaluation_id"], "left")
     notify = (F.col("status") == TRIGGERED) & (
-        (F.col("policy") == "always")
+        (F.col("policy") == "always") | F.col("_spaced")
         | ((F.col("policy") == "once") & ~F.coalesce(F.col("_prev") == TRIGGERED, F.lit(False))))
     return joined.where(notify).select(
         "evaluation_id", "alert_name", "evaluated_at",

@@ -25,7 +25,7 @@ from asset_ledger.operators.audit import (
     enrich_workspace, events_since, high_water_mark, rollup_events, shape_audit_rows,
 )
 from asset_ledger.operators.merge import AUDIT_POLICY, merge_plan
-from asset_ledger.plans.upsert import write_key_report, write_upsert
+from asset_ledger.plans.upsert import upsert_parts, write_key_report, write_upsert
 from asset_ledger.schema import DEFAULT_FLOOR, utc_date
 from asset_ledger.sources.audit import lifecycle_events
 from asset_ledger.sources.inventory import folder, read_inventory, write_version
@@ -75,7 +75,7 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
                lookback: timedelta = timedelta(0), until: datetime | None = None,
                events: DataFrame | None = None, report: bool = True,
                mark: datetime | None = None, dimension: DataFrame | None = None,
-               with_changes: bool = True) -> SyncResult:
+               with_changes: bool = True, parts: int | None = None) -> SyncResult:
     """Run one sync from the inventory at ``source_location`` into ``target_location``.
 
     In production both locations are the same table.  ``lookback`` re-reads a
@@ -85,16 +85,25 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
     With ``report`` the merge counts, per-tier counts for the UTC date of
     ``run_ts``, the summary string and the key check of the written table
     are returned as well.  ``with_changes`` stores the write's change feed.
+    With ``parts`` the table, which must be both source and target, is kept in so
+    many parts, and a sync reads and writes only those with new events.
     """
+    if parts and source_location != target_location:
+        raise ValueError("only a table synced in place can be kept in parts")
     current = read_inventory(spark, source_location)
     if mark is None:
         mark = high_water_mark(current, floor)
     lifecycle = events if events is not None else lifecycle_events(log_from(audit_log, mark - lookback))
     shaped = audit_source(lifecycle, workspaces, run_ts, mark, lookback, until, dimension)
-    if with_changes:
+    if with_changes or parts:
         shaped = shaped.checkpoint()  # read by the change feed and by the table
-    path, metrics = write_upsert(audit_plan(current, shaped), AUDIT_POLICY, target_location, run_ts,
-                                 with_changes)
+    if parts:
+        path, metrics = upsert_parts(spark, target_location, shaped, AUDIT_POLICY, run_ts,
+                                     insert_if=F.col("create_time").isNotNull(), parts=parts)
+        path = path or folder(spark, target_location)
+    else:
+        path, metrics = write_upsert(audit_plan(current, shaped), AUDIT_POLICY, target_location, run_ts,
+                                     with_changes)
     written = read_inventory(spark, target_location)
     result = SyncResult(version_path=path, table=written, mark=mark, metrics=metrics)
     if report:
@@ -122,7 +131,7 @@ def daily_run(spark: SparkSession, source_location: str, target_location: str, m
     """Sync the inventory, evaluate the alerts on the table just written, and write their messages."""
     synced = daily_sync(spark, source_location, target_location, audit_log, workspaces, run_ts, rules=rules)
     day = utc_date(run_ts)
-    return write_messages(tier_alert_run(synced.table, rules, evaluations, day), day, messages_location)
+    return write_messages(tier_alert_run(synced.table, rules, evaluations, day, run_ts), day, messages_location)
 
 
 RUN_REPORT_SCHEMA = (

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_ledger.operators.merge import SNAPSHOT_POLICY, merge_plan
-from asset_ledger.plans.upsert import write_key_report, write_upsert
+from asset_ledger.plans.upsert import upsert_parts, write_key_report, write_upsert
 from asset_ledger.session import checkpoint_root
 from asset_ledger.sources.inventory import create_inventory, folder, read_inventory
 from asset_ledger.sources.listing import (
@@ -74,18 +74,24 @@ def bootstrap_crawl(workspaces: DataFrame, listing_pages: DataFrame,
 
 
 def upsert_snapshot(spark: SparkSession, location: str, staged: DataFrame, run_ts: datetime,
-                    source_location: str | None = None) -> tuple[DataFrame, bool]:
+                    source_location: str | None = None, parts: int | None = None) -> tuple[DataFrame, bool]:
     """Apply staged seed rows to the inventory; skip the write when there are none.
 
     Returns the current table and whether a version was written.  A null or
     repeated staged key fails the write, and the previous version stays
     current.  The row changes and the ids that break the key of the written
-    table are stored beside it.
+    table are stored beside it.  With ``parts``, a table seeded in place is kept
+    in so many parts, and only those with listed dashboards are read and written.
     """
+    if parts and source_location not in (None, location):
+        raise ValueError("only a table seeded in place can be kept in parts")
     current = read_inventory(spark, source_location or location)
     if staged.isEmpty():
         return current, False
-    path, _ = write_upsert(merge_plan(current, staged), SNAPSHOT_POLICY, location, run_ts)
+    if parts:
+        path, _ = upsert_parts(spark, location, staged, SNAPSHOT_POLICY, run_ts, parts=parts)
+    else:
+        path, _ = write_upsert(merge_plan(current, staged), SNAPSHOT_POLICY, location, run_ts)
     written = read_inventory(spark, location)
     write_key_report(spark, written, location, path)
     return written, True

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from asset_ledger.operators.checks import validate_inventory_keys
-from asset_ledger.operators.merge import change_feed, metrics_from_observation, observed_apply
-from asset_ledger.sources.inventory import folder, write_version
+from asset_ledger.operators.merge import change_feed, merge_plan, metrics_from_observation, observed_apply
+from asset_ledger.schema import INVENTORY_COLUMNS
+from asset_ledger.sources.inventory import PART, folder, part_folders, read_inventory, write_version
+
+# Parts of a new table.  A part should hold some 100 MB, so a large inventory takes more.
+PARTS = 64
 
 
 def write_upsert(plan: DataFrame, policy: dict[str, str], location: str, run_ts: datetime,
@@ -32,3 +36,42 @@ def write_key_report(spark: SparkSession, table: DataFrame, location: str, versi
     bad.withColumn("version", F.lit(version)).write.mode("append").parquet(
         f"{folder(spark, location)}/_key_reports")
     return bad
+
+
+def part_of(dashboard_id: str | Column, count: int) -> Column:
+    """The part, of ``count``, that a dashboard belongs to."""
+    return F.concat(F.pmod(F.xxhash64(dashboard_id), F.lit(count)).cast("string"), F.lit(f"-of-{count}"))
+
+
+def touched_parts(spark: SparkSession, location: str, rows: DataFrame, parts: int = PARTS) -> tuple[int, list[str] | None]:
+    """How many parts the table at ``location`` has, and those that the ids of ``rows`` belong to.
+
+    A table that isn't in parts yet gets ``parts`` of them, and all of it has to be written.
+    """
+    stored = part_folders(spark, location)
+    if not stored:
+        return parts, None
+    count = int(next(iter(stored)).rpartition("-")[2])
+    return count, [r[0] for r in rows.select(part_of("dashboard_id", count)).distinct().collect()]
+
+
+def write_parts(rows: DataFrame, location: str, count: int, changes: DataFrame | None = None) -> str:
+    """Write whole parts as the next version; the other parts stay where they are."""
+    return write_version(rows.withColumn(PART, part_of("dashboard_id", count)).hint("rebalance", PART), location,
+                         columns=[*rows.columns, PART], partition_by=[PART], changes=changes)
+
+
+def upsert_parts(spark: SparkSession, location: str, source: DataFrame, policy: dict[str, str], run_ts: datetime, *,
+                 insert_if: Column | None = None, parts: int = PARTS) -> tuple[str | None, dict[str, int]]:
+    """Upsert ``source`` into the inventory at ``location``, a path, reading and writing only the parts it touches.
+
+    The result is that of the same upsert over the whole table.  ``source`` is read several
+    times, so pass materialised rows.  Without rows nothing is written.
+    """
+    count, touched = touched_parts(spark, location, source, parts)
+    if touched == []:
+        return None, dict.fromkeys(["num_affected_rows", "num_updated_rows", "num_deleted_rows", "num_inserted_rows"], 0)
+    plan = merge_plan(read_inventory(spark, location, touched), source, insert_if=insert_if)
+    table, observation = observed_apply(plan, policy)
+    path = write_parts(table.select(INVENTORY_COLUMNS), location, count, change_feed(plan, policy, run_ts))
+    return path, metrics_from_observation(observation)

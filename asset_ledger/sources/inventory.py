@@ -11,6 +11,10 @@ A location may also be a plain parquet file or folder (for example an exported
 table), which is then read as a single version, or the name of a catalog table.
 A named table points at its newest version: a write moves it there once it is complete.
 
+A version may be stored in parts by a hash of the dashboard id (``part=K-of-N``).  Then later
+versions hold only the parts that they changed, each of them whole, and a part is read from the
+newest complete version that has it.
+
 The row changes of a write are stored as ``_changes/version-NNNNNNNNNN`` beside the
 versions, before the version itself, and count once the version is complete.
 """
@@ -27,6 +31,7 @@ from asset_ledger.schema import INVENTORY_COMMENT, INVENTORY_SCHEMA
 from asset_ledger.session import new_location
 
 VERSION_PREFIX = "version-"
+PART = "part"
 
 
 def _fs(spark: SparkSession, location: str):
@@ -65,20 +70,36 @@ def folder(spark: SparkSession, location: str) -> str:
     return parent if last.startswith(VERSION_PREFIX) else f"{path}-versions"
 
 
-def versions(spark: SparkSession, location: str) -> list[tuple[int, bool]]:
-    """(number, complete) of each version folder at ``location``, ascending."""
-    fs, _ = _fs(spark, location)
+def _listed(spark: SparkSession, pattern: str) -> str:
+    """The paths that match a pattern, as one text."""
+    fs, path = _fs(spark, pattern)
     jvm = spark.sparkContext._jvm
+    return jvm.org.apache.commons.lang3.ArrayUtils.toString(
+        jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.globStatus(path)))
 
+
+def versions(spark: SparkSession, location: str) -> list[tuple[int, bool]]:
+    """(number, complete) of each version folder at ``location``, ascending."""
     def numbers(pattern: str) -> set[int]:
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{pattern}"))
-        paths = jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
+        paths = _listed(spark, f"{location.rstrip('/')}/{pattern}")
         return {int(n) for n in re.findall(rf"/{VERSION_PREFIX}(\d{{10}})(?=[/,}}])", paths)}
 
     complete = numbers(f"{VERSION_PREFIX}*/_SUCCESS")
     return [(n, n in complete) for n in sorted(numbers(f"{VERSION_PREFIX}*"))]
 
 
+def part_folders(spark: SparkSession, location: str) -> dict[str, str]:
+    """The folder that holds each part of a table now; none if its latest version isn't in parts."""
+    base = location.rstrip("/")
+    complete = {n for n, done in versions(spark, base) if done}
+    paths = _listed(spark, f"{base}/{VERSION_PREFIX}*/{PART}=*")
+    found = [(int(n), part) for n, part in re.findall(rf"/{VERSION_PREFIX}(\d{{10}})/{PART}=(\d+-of-\d+)", paths)
+             if int(n) in complete]
+    if not found or max(found)[0] != max(complete):
+        return {}
+    return {part: f"{version_path(base, n)}/{PART}={part}" for n, part in sorted(found)}
+
+
 def current_version(spark: SparkSession, location: str) -> int | None:
     """Number of the latest complete version, or None."""
     return max((n for n, complete in versions(spark, location) if complete), default=None)
@@ -99,9 +120,11 @@ def conform(df: DataFrame) -> DataFrame:
     return df.to(_READ_SCHEMA)
 
 
-def read_inventory(spark: SparkSession, location: str) -> DataFrame:
+def read_inventory(spark: SparkSession, location: str, parts: list[str] | None = None) -> DataFrame:
     """The inventory at ``location`` with the fixed 13-column schema.
 
+    ``parts`` may name the parts to read of a table stored in parts.
+
     Reads the latest complete version of a versioned table, else the location
     as plain parquet.  A name without a slash is looked up in the catalog
     first.  A location with nothing complete is an error.
@@ -112,9 +135,19 @@ def read_inventory(spark: SparkSession, location: str) -> DataFrame:
     complete = [n for n, done in found if done]
     if not complete and (found or not exists(spark, location)):
         raise FileNotFoundError(f"no inventory table at {location}")
+    return read_table(spark, location, _READ_SCHEMA, parts)
+
+
+def read_table(spark: SparkSession, location: str, schema: T.StructType, parts: list[str] | None = None) -> DataFrame:
+    """The latest complete version of any versioned table, or the location as plain parquet."""
+    folders = part_folders(spark, location)
+    if folders:
+        paths = [path for part, path in folders.items() if parts is None or part in parts]
+    else:
+        number = current_version(spark, location)
+        paths = [location if number is None else version_path(location, number)]
     # Parquet resolves columns by name; the fixed schema spares footer inference.
-    return spark.read.schema(_READ_SCHEMA).parquet(
-        version_path(location, complete[-1]) if complete else location)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def _changes_folder(base: str) -> str:
