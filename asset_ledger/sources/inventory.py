@@ -61,6 +61,8 @@ def is_named(spark: SparkSession, location: str) -> bool:
 def folder(spark: SparkSession, location: str) -> str:
     """The folder with the versions of the table at ``location``, a path or a catalog name."""
     if not is_named(spark, location):
+        if "/" not in location:
+            raise ValueError(f"no table named {location}; a path needs a slash")
         return location.rstrip("/")
     stored = spark.sql(f"DESCRIBE TABLE EXTENDED {location}").where("col_name = 'Location'").first()
     if stored is None:
