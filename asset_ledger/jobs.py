@@ -14,12 +14,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from asset_ledger.operators import alerts, checks, deliveries, history, merge, reports
+from asset_ledger.operators import alerts, checks, compare, deliveries, history, merge, reports
 from asset_ledger.operators.audit import (
     enrich_workspace, events_since, high_water_mark, high_water_mark_frame, rollup_events,
     shape_audit_rows,
 )
-from asset_ledger.plans import daily, repair, seed
+from asset_ledger.plans import daily, repair, seed, upkeep
 from asset_ledger.schema import DEFAULT_FLOOR, utc
 from asset_ledger.session import checkpoint_root, new_location, new_table_name, use_utc
 from asset_ledger.sources import audit as audit_src
@@ -30,6 +30,7 @@ from asset_ledger.sources.tables import DASHBOARD_STATE, Tables
 
 # Run parameters of the scheduled jobs over the stored tables.
 SYNC_RUN_TS = utc(2027, 1, 1, 13, 0, 46)
+CHECK_RUN_TS = utc(2026, 12, 1, 13, 0, 46)
 REPORT_DAY = date(2026, 12, 1)
 STALE_REF = utc(2026, 12, 1)
 FIRST_CRAWL_RUN = 734118902337561
@@ -227,14 +228,18 @@ def daily_run(spark: SparkSession, root: str, run_ts: datetime = SYNC_RUN_TS) ->
                            t.alert_evaluations, run_ts)
 
 
-def inventory_change_history(spark: SparkSession, root: str) -> DataFrame:
-    """The stored changes of a new named inventory: its first seed, a re-seed and a sync."""
-    t = _tables(spark, root)
-    name = new_table_name()
+def _written_inventory(t: Tables) -> str:
+    """The name of a new inventory after its first seed, a re-seed and a sync."""
+    spark, name = t.spark, new_table_name()
     seed.bootstrap(spark, name, t.workspaces, t.listing_pages, FIRST_CRAWL_RUN, FIRST_CRAWL_TS)
     seed.upsert_snapshot(spark, name, _staged(t, SECOND_CRAWL_RUN, SECOND_CRAWL_TS).checkpoint(), SECOND_CRAWL_TS)
     daily.daily_sync(spark, name, name, t.audit_log, t.workspaces, SYNC_RUN_TS, rules=t.alert_rules)
-    return inv.read_changes(spark, name)
+    return name
+
+
+def inventory_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored changes of a new named inventory: its first seed, a re-seed and a sync."""
+    return inv.read_changes(spark, _written_inventory(_tables(spark, root)))
 
 
 def repair_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +248,36 @@ def repair_inventory(spark: SparkSession, root: str) -> DataFrame:
                                    t.audit_log, t.workspaces).table
 
 
+def refresh_workspace_fields(spark: SparkSession, root: str, run_ts: datetime = SYNC_RUN_TS) -> DataFrame:
+    t = _tables(spark, root)
+    return upkeep.refresh_workspace_fields(spark, t.path(DASHBOARD_STATE), new_location(spark, "inventory-refreshed"),
+                                           t.workspaces, run_ts)
+
+
+def archive_deleted_dashboards(spark: SparkSession, root: str, run_id: int = SECOND_CRAWL_RUN,
+                               run_ts: datetime = SECOND_CRAWL_TS) -> DataFrame:
+    """Move the dashboards that the latest crawl no longer found to an archive; return the others."""
+    t = _tables(spark, root)
+    return upkeep.archive_deleted(spark, t.path(DASHBOARD_STATE), new_location(spark, "inventory-remaining"),
+                                  new_location(spark, "inventory-archive"), t.workspaces,
+                                  seed.run_pages(t.listing_pages, run_id), run_ts)
+
+
+def restore_inventory(spark: SparkSession, root: str, version: int = 1) -> DataFrame:
+    """Write an inventory three times, then undo all writes after ``version``."""
+    name = _written_inventory(_tables(spark, root))
+    return upkeep.restore_inventory(spark, name, version, SYNC_RUN_TS + timedelta(days=1))
+
+
+def rebuild_check(spark: SparkSession, root: str, run_ts: datetime = CHECK_RUN_TS) -> DataFrame:
+    """Rebuild the inventory from listing and log as of ``run_ts``, and compare the stored one with it."""
+    t = _tables(spark, root)
+    location = new_location(spark, "inventory-rebuilt")
+    seed.bootstrap(spark, location, t.workspaces, t.listing_pages, FIRST_CRAWL_RUN, FIRST_CRAWL_TS)
+    rebuilt = daily.daily_sync(spark, location, location, t.audit_log, t.workspaces, run_ts, until=run_ts, report=False)
+    return compare.compare_inventories(rebuilt.table, repair.one_row_per_dashboard(_state(t)).drop("_removed"))
+
+
 # --- alerts ---------------------------------------------------------------
 
 def new_today(spark: SparkSession, root: str, day: date = REPORT_DAY) -> DataFrame:
@@ -491,6 +526,11 @@ def decommission_worklist(spark: SparkSession, root: str) -> DataFrame:
     return reports.decommission_worklist(_state(t), t.audit_log)
 
 
+def embedded_credentials_review(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reports.embedded_credentials_review(_state(t), t.audit_log)
+
+
 def workspace_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     return reports.workspace_activity_daily(_tables(spark, root).audit_log)
 
@@ -531,6 +571,10 @@ def read_input_files(spark: SparkSession, json_path: str, csv_path: str) -> Data
 
 
 
+def listing_drift(spark: SparkSession, root: str) -> DataFrame:
+    return listing.listing_drift(_tables(spark, root).listing_pages, FIRST_CRAWL_RUN, SECOND_CRAWL_RUN)
+
+
 def crawl_retry_waits(spark: SparkSession, root: str) -> DataFrame:
     return listing.crawl_retry_waits(_tables(spark, root).listing_pages)
 

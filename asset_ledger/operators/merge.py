@@ -214,15 +214,15 @@ def merge_snapshot(target: DataFrame, staged: DataFrame) -> DataFrame:
 def replay_change_feed(previous: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply a change feed to the previous table.
 
-    Each preimage removes one previous row with exactly those values (nulls
-    equal); postimages and inserts are added.  Only previous rows whose id
+    Each preimage or delete removes one previous row with exactly those values
+    (nulls equal); postimages and inserts are added.  Only previous rows whose id
     has a preimage take part in the matching: the others pass through an
     anti join on the id.  Among those, rows are counted per distinct value
     tuple (an id stored twice is handled row for row) and matched with a
     null-safe comparison of all 13 columns.
     """
     cols = INVENTORY_COLUMNS
-    removed = changes.where(F.col("change_type") == "update_preimage").select(cols)
+    removed = changes.where(F.col("change_type").isin("update_preimage", "delete")).select(cols)
     added = changes.where(F.col("change_type").isin("update_postimage", "insert")).select(cols)
     touched_ids = removed.select(KEY).distinct()
     untouched = previous.select(cols).join(touched_ids, KEY, "left_anti")

@@ -309,3 +309,47 @@ def crawl_retry_waits(listing_pages: DataFrame) -> DataFrame:
         ((F.unix_micros(F.max("fetched_at")) - F.unix_micros(F.min("fetched_at"))) / 1e6)
         .cast("double").alias("elapsed_seconds"),
     )
+
+
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    """``name`` and ``value`` of every key of the objects in ``record``."""
+    return rows.lateralJoin(rows.sparkSession.tvf.variant_explode(F.col("record").outer())).withColumnRenamed("key", "name") \
+        .where(F.col("name").isNotNull())
+
+
+def record_keys(records: DataFrame) -> DataFrame:
+    """Every key of listing records with the JSON type of its value, one row for each record and key.
+
+    A key inside an object is named by the keys on the way to it, joined by dots.  Arrays
+    are not looked into.  The loop has a turn for each level of nesting.
+    """
+    def keys(level: DataFrame, prefix: Column) -> DataFrame:
+        kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+        named = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
+        return level.select("run_id", prefix.alias("key"), F.coalesce(F.try_element_at(named, kind), F.lit("number")).alias("json_type"),
+                            "value")
+
+    top = records.select("run_id", F.try_parse_json("record").alias("record"))
+    level = keys(_entries(top), F.col("name")).checkpoint()
+    found = level
+    while not (objects := level.where("json_type = 'object'")).isEmpty():
+        inner = objects.select("run_id", F.col("key").alias("outer"), F.col("value").alias("record"))
+        level = keys(_entries(inner), F.concat_ws(".", "outer", "name")).checkpoint()
+        found = found.union(level)
+    return found.drop("value")
+
+
+def listing_drift(listing_pages: DataFrame, old_run: int, new_run: int) -> DataFrame:
+    """Keys and value types of two crawls' records, with how many records of each have them.
+
+    ``change`` is ``new``, ``gone`` or ``kept``: the seed reads a fixed set of keys and would
+    not notice by itself.
+    """
+    records = crawl_workspaces(listing_pages.where(F.col("run_id").isin(old_run, new_run)))
+    counts = record_keys(records).groupBy("key", "json_type").agg(
+        F.count_if(F.col("run_id") == old_run).alias("old_records"), F.count_if(F.col("run_id") == new_run).alias("new_records"))
+    return counts.withColumn("change", F.when(F.col("old_records") == 0, "new").when(F.col("new_records") == 0, "gone")
+                             .otherwise("kept"))
