@@ -104,6 +104,7 @@ def _count_items(table: pa.Table) -> pa.Table:
         items.append(values)
         counts.append(n)
         kinds.append(np.full(len(values), kind, dtype=np.int8))
+    pa.default_memory_pool().release_unused()  # workers live on between blocks
     block = pa.repeat(table.column("block")[0], sum(map(len, items)))
     return pa.table({"block": block, "kind": np.concatenate(kinds), "item": np.concatenate(items),
                      "n": np.concatenate(counts)})
@@ -269,6 +270,7 @@ def _score_block(docs: pa.Table, items: pa.Table, tokens_in_all: int, distinct:
             score = np.add.reduceat(value[find_sequences(sequences)], places[:-1])
             out.append(pa.table({"id": part.column("id"), "learn": part.column("learn"), "n_tokens": np.diff(words),
                                  "n_known": known, "base_score": base, "score": score}))
+    pa.default_memory_pool().release_unused()
     return pa.concat_tables(out)
 
 
