@@ -83,8 +83,8 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
     events for replays that run as of a past day.  ``events`` may pass
     pre-selected lifecycle events (a replay reads them once for all days).
     With ``report`` the merge counts, per-tier counts for the UTC date of
-    ``run_ts``, the summary string and the key check of the written table
-    are returned as well.  ``with_changes`` stores the write's change feed.
+    ``run_ts`` and the summary string are returned as well.  ``with_changes``
+    stores the write's change feed and the key check of the written table.
     With ``parts`` the table, which must be both source and target, is kept in so
     many parts, and a sync reads and writes only those with new events.
     """
@@ -106,8 +106,9 @@ def daily_sync(spark: SparkSession, source_location: str, target_location: str,
                                      with_changes)
     written = read_inventory(spark, target_location)
     result = SyncResult(version_path=path, table=written, mark=mark, metrics=metrics)
-    if report:
+    if report or with_changes:
         result.key_report = write_key_report(spark, written, target_location, path)
+    if report:
         if rules is not None:
             result.counts = count_new_by_tier(written, rules, utc_date(run_ts))
             result.summary = run_summary(result.counts).first()["summary"]

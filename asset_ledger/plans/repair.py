@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def repair_inventory(spark: SparkSession, source_location: str, target_location:
 
     Added rows carry the mark as their run time, so the next sync still reads
     every later event.  Both locations may be the same table; a failed run
-    leaves it as it was.
+    leaves it as it was.  The changes are stored with it.
     """
     current = read_inventory(spark, source_location)
     mark = high_water_mark(current)
@@ -59,6 +59,9 @@ def repair_inventory(spark: SparkSession, source_location: str, target_location:
     added = missed_rows(lifecycle_events(audit_log), current, workspaces, mark).select(
         "*", F.lit(0).cast("long").alias("_removed"), F.lit(1).alias("_added"))
     counts = Observation("repair")
+    rows = kept.select(INVENTORY_COLUMNS)
+    changes = current.exceptAll(rows).withColumn("change_type", F.lit("delete")).union(
+        added.select(*INVENTORY_COLUMNS, F.lit("insert"))).withColumn("commit_ts", F.lit(datetime.now(timezone.utc)))
     table = kept.union(added).observe(counts, F.sum("_removed").alias("removed"), F.sum("_added").alias("added"))
-    write_version(table, target_location)
+    write_version(table, target_location, changes=changes)
     return RepairResult(read_inventory(spark, target_location), counts.get["removed"] or 0, counts.get["added"] or 0)

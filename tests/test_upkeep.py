@@ -10,6 +10,7 @@ from asset_ledger.operators.compare import compare_inventories
 from asset_ledger.operators.merge import replay_change_feed
 from asset_ledger.operators.reports import embedded_credentials_review
 from asset_ledger.plans import upkeep
+from asset_ledger.plans.repair import repair_inventory
 from asset_ledger.schema import INVENTORY_COLUMNS
 from asset_ledger.sources import inventory as inv
 from asset_ledger.sources.listing import listing_drift
@@ -121,3 +122,12 @@ def test_drift_of_listing_records(spark):
     want = {k: (a[k], b[k], "new" if not a[k] else "gone" if not b[k] else "kept") for k in a | b}
     got = listing_drift(runs[0].union(runs[1]), 1, 2).collect()
     assert {(r["key"], r["json_type"]): tuple(r)[2:] for r in got} == want and len(got) == len(want)
+
+
+def test_a_repair_stores_its_changes(spark, scratch):
+    table = inventory(spark, [{"dashboard_id": "a", "update_time": ts(2026, 1, d)} for d in (1, 2, 2)] + [
+        {"dashboard_id": "b", "source": "AUDIT_LOG", "seed_timestamp": ts(2026, 2, 1)}])
+    log = audit(spark, [{"action": "createDashboard", "id": "missed", "t": ts(2026, 1, 5)}])
+    place = stored(spark, scratch, table)
+    repaired = repair_inventory(spark, place, place, log, workspaces(spark, []))
+    assert (repaired.removed, repaired.added) == (2, 1) and changes_lead_to(spark, place, table, repaired.table)
