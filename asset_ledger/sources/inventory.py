@@ -94,11 +94,12 @@ def part_folders(spark: SparkSession, location: str) -> dict[str, str]:
     """The folder that holds each part of a table now; none if its latest version isn't in parts."""
     base = location.rstrip("/")
     complete = {n for n, done in versions(spark, base) if done}
+    # One listing tells a table that isn't in parts, however many versions it has.
+    if not complete or f"/{PART}=" not in _listed(spark, f"{version_path(base, max(complete))}/{PART}=*"):
+        return {}
     paths = _listed(spark, f"{base}/{VERSION_PREFIX}*/{PART}=*")
     found = [(int(n), part) for n, part in re.findall(rf"/{VERSION_PREFIX}(\d{{10}})/{PART}=(\d+-of-\d+)", paths)
              if int(n) in complete]
-    if not found or max(found)[0] != max(complete):
-        return {}
     return {part: f"{version_path(base, n)}/{PART}={part}" for n, part in sorted(found)}
 
 
