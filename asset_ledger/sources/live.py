@@ -29,6 +29,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 from itertools import islice
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -62,9 +63,9 @@ def _wait_seconds(retry_after: str | None, attempt: int) -> float:
     return float(2 ** (attempt - 1))
 
 
-def _page_state(body: str) -> tuple[int, str | None]:
+def _page_state(body: str | None) -> tuple[int, str | None]:
     try:
-        data = json.loads(body)
+        data = json.loads(body or "")
     except ValueError:
         return 0, None
     if not isinstance(data, dict):
@@ -74,33 +75,45 @@ def _page_state(body: str) -> tuple[int, str | None]:
     return (len(records) if isinstance(records, list) else 0), (token or None)
 
 
+class Request(NamedTuple):
+    """The next request of a workspace's crawl."""
+
+    page: int = 1
+    attempt: int = 1
+    token: str | None = None
+    # The wait that the previous attempt's answer asked for.
+    retry_after: str | None = None
+
+
+def next_request(answer: dict, max_attempts: int) -> Request | None:
+    """What to ask for after an answer (a page row), or None where paging ends or fails."""
+    if answer["status_code"] == RATE_LIMITED and answer["attempt"] < max_attempts:
+        return Request(answer["page_no"], answer["attempt"] + 1, answer["page_token"], answer["retry_after"])
+    if answer["status_code"] != 200:
+        return None
+    records, token = _page_state(answer["body"])
+    return Request(answer["page_no"] + 1, 1, token) if records and token else None
+
+
 def crawl_workspace(host: str, name: str | None, run_id: int, fetch: Fetch, page_size: int,
-                    max_attempts: int, sleep: Callable[[float], None]) -> Iterator[dict]:
-    """Every request of one workspace's crawl, as page rows."""
-    token = None
-    page = 0
-    while True:
-        page += 1
-        for attempt in range(1, max_attempts + 1):
-            try:
-                status, retry_after, body = fetch(host, token, page_size)
-            except Exception as exc:  # recorded as a failed request
-                status, retry_after, body = 0, None, json.dumps({"error": str(exc)})
-            yield {
-                "request_id": str(uuid.uuid4()), "run_id": run_id, "request_host": host,
-                "workspace_name": name, "page_no": page, "attempt": attempt,
-                "page_token": token, "status_code": int(status), "retry_after": retry_after,
-                "body": body, "fetched_at": datetime.now(timezone.utc),
-            }
-            if status != RATE_LIMITED:
-                break
-            if attempt < max_attempts:
-                sleep(_wait_seconds(retry_after, attempt))
-        if status != 200:
-            return
-        records, token = _page_state(body)
-        if records == 0 or not token:
-            return
+                    max_attempts: int, sleep: Callable[[float], None],
+                    request: Request | None = Request()) -> Iterator[dict]:
+    """Every request of one workspace's crawl from ``request`` on, as page rows."""
+    while request:
+        if request.attempt > 1:
+            sleep(_wait_seconds(request.retry_after, request.attempt - 1))
+        try:
+            status, retry_after, body = fetch(host, request.token, page_size)
+        except Exception as exc:  # recorded as a failed request
+            status, retry_after, body = 0, None, json.dumps({"error": str(exc)})
+        answer = {
+            "request_id": str(uuid.uuid4()), "run_id": run_id, "request_host": host,
+            "workspace_name": name, "page_no": request.page, "attempt": request.attempt,
+            "page_token": request.token, "status_code": int(status), "retry_after": retry_after,
+            "body": body, "fetched_at": datetime.now(timezone.utc),
+        }
+        yield answer
+        request = next_request(answer, max_attempts)
 
 
 def crawl_live(targets: DataFrame, fetch: Fetch, run_id: int, page_size: int = 100,
