@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -280,6 +281,43 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert assigned.count() == assigned.select("surrogate").distinct().count() == 300
 
 
+def test_one_entity_keeps_one_surrogate_in_every_spelling(spark):
+    texts = ["Mr John Smith met Dr. Anna Miller. Then John Smith left, and Miller's car with him. Mr. Smith called.",
+             "Mr Smith wrote from ANN@Mail.example.com and ann@mail.example.com about Monday.",
+             "Call (555) 555-0199, +1 555 555 0199 or 555-555-0199; abroad +44 20 7946 0958 and +33 1 23 45 67 89.",
+             "Card 4111 1111 1111 1111 is 4111111111111111; on 01-02-2003 12:30 Smith paid 1,000 for 3.14 pies.",
+             "John Smith without a title elsewhere", "plain words " * 50_000 + "Frau Meier"]
+    got = {r["doc_id"]: r for r in pii_surrogates.replace_entities(documents(spark, texts), "k").collect()}
+    new = [got[i]["text"] for i in range(6)]
+    john, smith = new[0].split()[1:3]
+    anna, miller = new[0].split()[5:7]
+    assert not {"John", "Smith", "Anna", "Miller"} & set(re.findall(r"\w+", new[0]))
+    assert new[0] == (f"Mr {john} {smith} met Dr. {anna} {miller} Then {john} {smith} left, and "
+                      f"{miller[:-1]}'s car with him. Mr. {smith} called.")
+    assert new[1].startswith(f"Mr {smith} wrote from ") and new[1].endswith(" about Monday.")
+    loud, quiet = re.findall(r"\S+@\S+", new[1])
+    assert loud.lower() == quiet != loud and "ann@" not in quiet
+    phones = re.fullmatch(r"Call \((\d{3})\) (\d{3})-(\d{4}), \+1 (\d{3}) (\d{3}) (\d{4}) or (\d{3})-(\d{3})-(\d{4}); "
+                          r"abroad \+44 (\d\d \d{4} \d{4}) and \+33 (\d \d\d \d\d \d\d \d\d)\.", new[2]).groups()
+    assert phones[:3] == phones[3:6] == phones[6:9] != ("555", "555", "0199")
+    assert phones[9] != "20 7946 0958" and phones[10] != "1 23 45 67 89"
+    spaced, plain = re.fullmatch(r"Card (.{19}) is (\d{16}); on 01-02-2003 12:30 Smith paid 1,000 for 3.14 pies\.",
+                                 new[3]).groups()
+    assert spaced.replace(" ", "") == plain != "4111111111111111"
+    assert new[4] == texts[4] and got[5]["n_entities"] == 1 and "Meier" not in new[5]
+    # Words of a bare mention count one by one.
+    assert [got[i]["n_entities"] for i in range(5)] == [6, 3, 5, 2, 0]
+    empty = pii_surrogates.replace_entities(documents(spark, texts).limit(0), "k")
+    assert empty.count() == 0
+
+
+def test_short_addresses_never_run_out_of_surrogates(spark):
+    values = spark.range(1000).select(F.concat(F.chr(F.col("id") % 26 + 97), F.lit("@"), F.chr(
+        F.expr("id div 26 % 26 + 97")), F.lit(".c"), F.expr("id div 676").cast("string")).alias("value"))
+    assigned = pii_surrogates.assign_surrogates(values, "k")
+    assert assigned.count() == assigned.select("surrogate").distinct().count() == 1000
+
+
 def test_the_forest_tells_secrets_from_look_alikes(spark):
     r = random.Random(7)
     rows = []
