@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from asset_ledger.llm.storage import store
 
 BLOCK_ROWS = 1024
+# Total weight of a block's rows, for callers that weigh them (shingles of a text, for instance).
+BLOCK_WEIGHT = 1_500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,16 +43,19 @@ def connected_components(links: DataFrame) -> DataFrame:
         )).alias("link")).select("link.*").where("a <> b").distinct(), "links")
 
 
-def in_cells(rows: DataFrame, group: list[str], key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Rows of groups of two or more, laid out so that any two of a group meet in one task.
+def in_cells(rows: DataFrame, group: list[str], key: str, block_rows: int = BLOCK_ROWS,
+             weight: str | None = None, more_than: int = 1) -> DataFrame:
+    """Rows of groups of over ``more_than`` rows, laid out so that any two of a group meet in one task.
 
-    A group is dealt into blocks of about ``block_rows`` rows, and each pair of
-    blocks is a cell (``row_block``, ``column_block``).  Rows of the same block are to be
+    A group is dealt into blocks of about ``block_rows`` rows, or fewer where the column
+    ``weight`` adds up to more than BLOCK_WEIGHT, and each pair of blocks is a cell (``row_block``, ``column_block``).  Rows of the same block are to be
     compared in the cell where both numbers are equal, others across the cell.
     The cells of a partition are sorted, each with its rows together.
     """
-    blocks = (rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select(*group, F.ceil(F.col("n") / block_rows).cast("int").alias("blocks")))
+    total = F.sum(weight) if weight else F.lit(0)
+    blocks = (rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), total.alias("weight")).where(
+        F.col("n") > more_than).select(*group, F.greatest(
+            F.ceil(F.col("n") / block_rows), F.ceil(F.col("weight") / BLOCK_WEIGHT)).cast("int").alias("blocks")))
     own = F.pmod(F.xxhash64(key), F.col("blocks")).cast("int")
     cells = (rows.join(blocks, group).withColumn("block", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -6,11 +6,12 @@ class from the start.  The rest works on one document of each class:
 
 1. Its MinHash signature is read in several orders.  In each order the signatures
    are sorted over the cluster, so that documents sharing a long prefix are
-   neighbours.  Where many share the first value, longer prefixes are asked for.
+   neighbours.  Where many share the first value, longer prefixes are asked for,
+   and what still shares the longest is compared in blocks over the cluster.
    Neighbours whose signatures agree well enough are candidates; of these, each
    region passes on only as many as hold it together.
 2. Candidates fall into families.  The full sets of each family are compared
-   exactly, in blocks if the family is large, and the true links' components are
+   exactly, in blocks if the family has many texts or long ones, and the true links' components are
    the result.
 
 No pair list is made, and no candidate is dropped for being one of many.  Classes have
@@ -131,6 +132,22 @@ def linked_neighbours(tree: np.ndarray, values: np.ndarray, sketch: np.ndarray)
     return pairs
 
 
+def agreeing_sketches(sketch: np.ndarray, block: np.ndarray, across: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Links (row, smallest row of its group) among all rows that agree well; ``across`` takes only pairs of two blocks."""
+    found_a, found_b, ones = [], [], _U64(0x5555555555555555)
+    for row in range(len(sketch) - 1):
+        differ = sketch[row + 1:] ^ sketch[row]
+        differ = np.bitwise_count((differ | (differ >> _U64(1))) & ones).sum(axis=1)
+        near = np.flatnonzero(differ <= (1 - LEAST_AGREEMENT) * len(_HASHES)) + row + 1
+        if across:
+            near = near[block[near] != block[row]]
+        found_a.append(np.full(len(near), row))
+        found_b.append(near)
+    root = local_components(len(sketch), np.concatenate(found_a), np.concatenate(found_b))
+    joined = np.flatnonzero(root != np.arange(len(sketch)))
+    return joined, root[joined]
+
+
 def _merged(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The labels once the groups of each a and b are one."""
     touched, at = np.unique(np.concatenate([label[a], label[b]]), return_inverse=True)
@@ -161,8 +178,19 @@ def _families(classes: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])],
                                          names=["a", "b"])
 
+    def crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in cells(batches, ["region"]):
+            ids = cell["id"].to_numpy()
+            sketch = np.frombuffer(b"".join(cell["sketch"].to_pylist()), dtype=_U64).reshape(-1, 2)
+            across = cell["row_block"][0].as_py() != cell["column_block"][0].as_py()
+            a, b = agreeing_sketches(sketch, cell["block"].to_numpy(), across)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
+
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
-    return connected_components(map_arrow(sorted_rows, candidates, schema))
+    # Rows that share the longest prefix with more than a region holds may lie too far apart above.
+    regions = rows.select(F.xxhash64("tree", "prefix").alias("region"), "id", "sketch")
+    return connected_components(map_arrow(sorted_rows, candidates, schema).union(
+        map_arrow(in_cells(regions, ["region"], "id", more_than=REGION_ROWS), crowded, schema)))
 
 
 def exact_links(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -198,8 +226,8 @@ def _true_links(docs: DataFrame, members: DataFrame, doc_id: str, text: str, per
     texts = docs.select(_place(doc_id, F.xxhash64(text)).alias("place"), F.col(text).alias("text"))
     # Rows equal in identifier and text are one text here.
     once = texts.join(members, "place").groupBy("place").agg(
-        *[F.any_value(c).alias(c) for c in ("id", "family", "text")]).drop("place")
-    rows = in_cells(once, ["family"], "id")
+        *[F.any_value(c).alias(c) for c in ("id", "family", "n_shingles", "text")]).drop("place")
+    rows = in_cells(once, ["family"], "id", weight="n_shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in cells(batches, ["family"]):
@@ -235,7 +263,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .select("digest", "n_shingles", "one.*").orderBy("first")
         .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
     families = _families(classes).withColumnsRenamed({"node": "id", "component": "family"})
-    members = classes.select("id", _place("first.doc_id", F.col("first.text_hash")).alias("place")).join(
+    members = classes.select("id", "n_shingles", _place("first.doc_id", F.col("first.text_hash")).alias("place")).join(
         families, "id")
     links = connected_components(_true_links(docs, members, doc_id, text, percent))
     heads = links.join(classes.select(F.col("id").alias("component"), F.col("first").alias("head")), "component")

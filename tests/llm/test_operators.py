@@ -281,6 +281,32 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert assigned.count() == assigned.select("surrogate").distinct().count() == 300
 
 
+def test_crowded_regions_and_long_texts_are_compared_in_blocks(spark, monkeypatch):
+    """Texts share half of their words, so that many regions are crowded; pairs share nearly all."""
+    shared = prose(1, 150)
+    texts = []
+    for i in range(60):
+        own = prose(100 + i, 150)
+        texts += [f"{shared} {own}", f"{shared} {own} end{i}"]
+    random.Random(3).shuffle(texts)
+    docs = documents(spark, texts)
+    want = [(r["component_id"], r["kept"]) for r in near_dedup.near_copies(docs).orderBy("doc_id").collect()]
+    assert len({c for c, _ in want}) == 60 == sum(k for _, k in want)
+    monkeypatch.setattr(near_dedup, "REGION_ROWS", 3)
+    monkeypatch.setattr("asset_ledger.llm.components.BLOCK_WEIGHT", 400)
+    got = [(r["component_id"], r["kept"]) for r in near_dedup.near_copies(docs).orderBy("doc_id").collect()]
+    assert got == want
+
+
+def test_all_agreeing_sketches_of_a_block_pair_are_linked():
+    values = np.random.default_rng(5).integers(0, 2**63, 11_000).astype(np.uint64)
+    sets = [np.unique(values[a:a + 1000]) for a in (0, 9000, 20, 5000, 9010)]
+    _, sketch = near_dedup.signatures(sets)
+    block = np.array([0, 0, 1, 1, 0])
+    assert [x.tolist() for x in near_dedup.agreeing_sketches(sketch, block, False)] == [[2, 4], [0, 1]]
+    assert [x.tolist() for x in near_dedup.agreeing_sketches(sketch, block, True)] == [[2], [0]]
+
+
 def test_one_entity_keeps_one_surrogate_in_every_spelling(spark):
     texts = ["Mr John Smith met Dr. Anna Miller. Then John Smith left, and Miller's car with him. Mr. Smith called.",
              "Mr Smith wrote from ANN@Mail.example.com and ann@mail.example.com about Monday.",
