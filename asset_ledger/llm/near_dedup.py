@@ -132,20 +132,23 @@ def linked_neighbours(tree: np.ndarray, values: np.ndarray, sketch: np.ndarray)
     return pairs
 
 
-def agreeing_sketches(sketch: np.ndarray, block: np.ndarray, across: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Links (row, smallest row of its group) among all rows that agree well; ``across`` takes only pairs of two blocks."""
-    found_a, found_b, ones = [], [], _U64(0x5555555555555555)
-    for row in range(len(sketch) - 1):
-        differ = sketch[row + 1:] ^ sketch[row]
-        differ = np.bitwise_count((differ | (differ >> _U64(1))) & ones).sum(axis=1)
-        near = np.flatnonzero(differ <= (1 - LEAST_AGREEMENT) * len(_HASHES)) + row + 1
-        if across:
-            near = near[block[near] != block[row]]
-        found_a.append(np.full(len(near), row))
-        found_b.append(near)
-    root = local_components(len(sketch), np.concatenate(found_a), np.concatenate(found_b))
-    joined = np.flatnonzero(root != np.arange(len(sketch)))
-    return joined, root[joined]
+def agreeing_sketches(sketch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (row, earlier found row) that hold together all rows that agree well."""
+    left, ones = np.arange(len(sketch)), _U64(0x5555555555555555)
+    found_a, found_b = [left[:0]], [left[:0]]
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        # Each row reached looks only at those that none has reached yet.
+        while reached and len(left):
+            row = reached.pop()
+            differ = sketch[left] ^ sketch[row]
+            differ = np.bitwise_count((differ | (differ >> _U64(1))) & ones).sum(axis=1)
+            near = differ <= (1 - LEAST_AGREEMENT) * len(_HASHES)
+            found_a.append(left[near])
+            found_b.append(np.full(near.sum(), row))
+            reached += left[near].tolist()
+            left = left[~near]
+    return np.concatenate(found_a), np.concatenate(found_b)
 
 
 def _merged(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -182,8 +185,7 @@ def _families(classes: DataFrame) -> DataFrame:
         for cell in cells(batches, ["region"]):
             ids = cell["id"].to_numpy()
             sketch = np.frombuffer(b"".join(cell["sketch"].to_pylist()), dtype=_U64).reshape(-1, 2)
-            across = cell["row_block"][0].as_py() != cell["column_block"][0].as_py()
-            a, b = agreeing_sketches(sketch, cell["block"].to_numpy(), across)
+            a, b = agreeing_sketches(sketch)
             yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], names=["a", "b"])
 
     schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])

@@ -23,7 +23,7 @@ from asset_ledger.llm import (
     exact_dedup, language_id, near_dedup, packing, pii_surrogates, quality, secret_scan, source_mixing,
     url_filter, vector_dedup, words, workers,
 )
-from asset_ledger.llm.components import connected_components
+from asset_ledger.llm.components import connected_components, local_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, sha string, part string, row string, score double"
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -298,13 +298,12 @@ def test_crowded_regions_and_long_texts_are_compared_in_blocks(spark, monkeypatc
     assert got == want
 
 
-def test_all_agreeing_sketches_of_a_block_pair_are_linked():
+def test_all_agreeing_sketches_of_a_block_are_linked():
     values = np.random.default_rng(5).integers(0, 2**63, 11_000).astype(np.uint64)
     sets = [np.unique(values[a:a + 1000]) for a in (0, 9000, 20, 5000, 9010)]
     _, sketch = near_dedup.signatures(sets)
-    block = np.array([0, 0, 1, 1, 0])
-    assert [x.tolist() for x in near_dedup.agreeing_sketches(sketch, block, False)] == [[2, 4], [0, 1]]
-    assert [x.tolist() for x in near_dedup.agreeing_sketches(sketch, block, True)] == [[2], [0]]
+    a, b = near_dedup.agreeing_sketches(sketch)
+    assert local_components(5, a, b).tolist() == [0, 1, 0, 3, 1]
 
 
 def test_one_entity_keeps_one_surrogate_in_every_spelling(spark):
