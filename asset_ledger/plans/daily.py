@@ -25,10 +25,11 @@ from asset_ledger.operators.audit import (
     enrich_workspace, events_since, high_water_mark, rollup_events, shape_audit_rows,
 )
 from asset_ledger.operators.merge import AUDIT_POLICY, merge_plan
-from asset_ledger.plans.upsert import upsert_parts, write_key_report, write_upsert
-from asset_ledger.schema import DEFAULT_FLOOR, utc_date
+from asset_ledger.plans.upsert import upsert_changed, upsert_parts, write_key_report, write_upsert
+from asset_ledger.schema import DEFAULT_FLOOR, INVENTORY_SCHEMA, utc_date
+from asset_ledger.session import new_location
 from asset_ledger.sources.audit import lifecycle_events
-from asset_ledger.sources.inventory import folder, read_inventory, write_version
+from asset_ledger.sources.inventory import folder, is_named, read_inventory, write_version
 from asset_ledger.sources.workspaces import running_workspace_dimension
 
 
@@ -167,6 +168,30 @@ def replay_days(first: date, last: date) -> list[date]:
     return [first + timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def write_daily_sources(events: DataFrame, dimension: DataFrame, at: tuple[int, int, int],
+                        location: str) -> dict[date, str]:
+    """Write what each daily run folds in if the run of the day before set its mark, and the folders by day.
+
+    These are the rows of :func:`audit_source` for each day's own events: those after the
+    run time ``at`` of the day before, up to that of the day itself.
+    """
+    spark = events.sparkSession
+    hours, minutes, seconds = at
+    since_midnight = F.make_dt_interval(hours=F.lit(hours), mins=F.lit(minutes), secs=F.lit(seconds))
+    day = F.date_add(F.to_date(F.col("event_time") - since_midnight - F.expr("INTERVAL '0.000001' SECOND")), 1)
+    # All events of a day meet in one task, which rolls them up and writes the day's file.
+    rollup = rollup_events(events.withColumn("day", day).repartition("day"), "day")
+    run_ts = F.col("day").cast("timestamp") + since_midnight
+    shaped = shape_audit_rows(enrich_workspace(rollup, dimension), run_ts)
+    shaped.withColumn("day", F.col("first_seen_date")).write.mode("errorifexists").partitionBy("day").parquet(location)
+    written = spark.read.schema("day date").parquet(location).distinct().collect()
+    return {r["day"]: f"{location}/day={r['day']}" for r in written}
+
+
+# A replay writes the whole table at least every so many runs, and updates in between.
+WHOLE_EVERY = 30
+
+
 def replay_daily_syncs(spark: SparkSession, location: str, audit_log: DataFrame,
                        workspaces: DataFrame, days: list[date], at: tuple[int, int, int],
                        floor: datetime = DEFAULT_FLOOR, work_location: str | None = None
@@ -174,26 +199,36 @@ def replay_daily_syncs(spark: SparkSession, location: str, audit_log: DataFrame,
     """Apply the daily sync once per day, in order, to the table at ``location``.
 
     Each run sees only events at or before its run time and has its own
-    mark.  The lifecycle events are selected once and written next to the
-    table, so each day reads a small pre-filtered table instead of the log.
-    Each day's version is written before the next day starts.
+    mark.  The lifecycle events are selected once and rolled up once for all
+    days; only a run whose mark is older than a day rolls its events up itself.
+    Each day's table is written before the next day starts: mostly as an update with
+    the dashboards that had events, and as a whole version on the first day, the last,
+    every ``WHOLE_EVERY``-th and those with an older mark.  A table named in the catalog
+    takes no updates and is written whole each day.
 
     The mark moves only when a run inserts rows, and then to that run's time,
     so after the first day it follows from each run's insert count instead of
     a scan.
     """
-    events = lifecycle_events(audit_log)
-    if work_location:
-        events_path = f"{work_location.rstrip('/')}/lifecycle-events"
-        events.write.mode("errorifexists").parquet(events_path)
-        events = spark.read.parquet(events_path)
+    work = (work_location or new_location(spark, "replay-work")).rstrip("/")
+    lifecycle_events(audit_log).write.mode("errorifexists").parquet(f"{work}/lifecycle-events")
+    events = spark.read.parquet(f"{work}/lifecycle-events")
     runs = [datetime.combine(day, time(*at), tzinfo=timezone.utc) for day in days]
     dimension = running_workspace_dimension(workspaces)
     mark = high_water_mark(read_inventory(spark, location), floor)
-    for run_ts in runs:
-        result = daily_sync(spark, location, location, audit_log, workspaces, run_ts,
-                            floor=floor, until=run_ts, events=events, report=False, mark=mark,
-                            dimension=dimension, with_changes=False)
-        if result.metrics["num_inserted_rows"] > 0:
+    sources = write_daily_sources(events_since(events, mark, until=max(runs, default=mark)), dimension, at,
+                                  f"{work}/daily-sources")
+    named = is_named(spark, location)
+    for i, (day, run_ts) in enumerate(zip(days, runs)):
+        ready = day in sources and mark == run_ts - timedelta(days=1)
+        shaped = spark.read.schema(INVENTORY_SCHEMA).parquet(sources[day]) if ready else audit_source(
+            events, workspaces, run_ts, mark, until=run_ts, dimension=dimension)
+        if ready and not named and i % WHOLE_EVERY and i < len(runs) - 1:
+            _, metrics = upsert_changed(spark, location, shaped, AUDIT_POLICY,
+                                        insert_if=F.col("create_time").isNotNull())
+        else:
+            plan = audit_plan(read_inventory(spark, location), shaped)
+            _, metrics = write_upsert(plan, AUDIT_POLICY, location, run_ts, with_changes=False)
+        if metrics["num_inserted_rows"] > 0:
             mark = run_ts
     return read_inventory(spark, location)
